@@ -89,3 +89,17 @@ def scan_text_lines(landed_files: DataFrame, file_lines: DataFrame,
     lines = landed_lines(landed_files, file_lines, kinds)
     return lines.where(F.col("line_no") > 0).select(
         "file_id", "line_no", F.col("text").alias("value"))
+
+
+def scan_csv_typed_query(spark, folder: str) -> DataFrame:
+    """Every landed account CSV file parsed into typed columns."""
+    from ledgerloom.sources.tables import read_table
+    return scan_csv_typed(read_table(spark, folder, "landed_files"),
+                          read_table(spark, folder, "file_lines"))
+
+
+def scan_csv_corrupt_query(spark, folder: str) -> DataFrame:
+    """Landed account CSV lines parsed, keeping malformed line text."""
+    from ledgerloom.sources.tables import read_table
+    return scan_csv_corrupt(read_table(spark, folder, "landed_files"),
+                            read_table(spark, folder, "file_lines"))
