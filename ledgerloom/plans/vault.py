@@ -36,6 +36,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,12 +49,12 @@ from ledgerloom.functions import csv_fields as C
 from ledgerloom.functions.fingerprint import field_text, fingerprint, fingerprint_by_names
 from ledgerloom.operators.broadcast import broadcast_checked
 from ledgerloom.operators.change_detection import (
-    first_load_rows, insert_only_delta, unseen_versions,
+    first_load_copies, insert_only_delta, unseen_versions,
 )
 from ledgerloom.operators.running import running_totals
 from ledgerloom.session import work_folder
 from ledgerloom.sinks.tables import append_rows, read_or_empty, write_csv_folders, write_partitions
-from ledgerloom.sources.landing import ACCOUNT_CSV, BULK_CSV, parse_account_lines
+from ledgerloom.sources.landing import ACCOUNT_CSV, BULK_CSV, parse_account_lines, spread_for_cpu
 from ledgerloom.sources.tables import read_table
 
 BUSINESS_SCHEMA = StructType([
@@ -174,7 +175,7 @@ def refused_loads(zone: LandingZone) -> DataFrame:
 
 def parsed_load_lines(zone: LandingZone, loads: DataFrame) -> DataFrame:
     """Parsed lines of the given loads with their load columns."""
-    lines = zone.file_lines.join(loads, "file_id").select(
+    lines = spread_for_cpu(zone.file_lines).join(loads, "file_id").select(
         "file_id", "line_no", C.strip_trailing_cr(F.col("line")).alias("text"),
         *[c for c in LOAD_COLUMNS if c != "file_id"])
     return parse_account_lines(lines, keep=[c for c in LOAD_COLUMNS if c != "file_id"])
@@ -226,7 +227,7 @@ def hashed_raw_rows(zone: LandingZone, load_time: dt.datetime | None = None) ->
 
 def core_from_raw(hashed: DataFrame) -> DataFrame:
     """The core table a full run in process order leaves, from hashed raw rows."""
-    return first_load_rows(hashed, CHANGE_KEY, "process_id")
+    return first_load_copies(hashed.select(*CORE_COLUMNS), CHANGE_KEY, "process_id")
 
 
 @dataclass
@@ -257,34 +258,42 @@ def run_landing_zone(spark: SparkSession, zone: LandingZone, tables: VaultTables
     if max_loads is not None:
         pending = pending.orderBy("process_id").limit(max_loads)
     # The pending list is one row per file; pin it so every step of this run
-    # sees the same loads.
-    pending = pending.checkpoint(eager=True)
+    # sees the same loads (the progress log changes at the end of the run).
+    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
+    n_pending = pending.count()
     refused = refused_loads(zone)
 
-    parsed = parsed_load_lines(zone, pending)
-    raw_batch = stamp(batch_rows(parsed), load_time)
-    write_partitions(raw_batch.select(*RAW_COLUMNS), tables.raw, PARTITIONS)
-    step("raw")
-
-    quarantine = quarantine_rows(parsed).select(
-        "tenant_name", "process_id", "base_name", *QUARANTINE_SCHEMA.names)
-    write_csv_folders(quarantine, tables.quarantine, ["tenant_name", "process_id", "base_name"])
-    step("quarantine")
-
-    history = read_or_empty(spark, tables.core, CORE_SCHEMA).join(
-        pending.select("process_id"), "process_id", "left_anti")
-    hashed = with_hashes(raw_batch, specs_for_hashing(zone.load_specs))
-    delta = insert_only_delta(hashed, history, CHANGE_KEY, "process_id").select(*CORE_COLUMNS)
-    # Materialize the delta before writing into the table it was read from.
-    delta = delta.checkpoint(eager=True)
-    write_partitions(delta, tables.core, PARTITIONS)
-    step("core")
+    # One parse feeds the raw write, the quarantine and the core delta.
+    parsed = parsed_load_lines(zone, pending).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        raw_batch = stamp(batch_rows(parsed), load_time)
+        write_partitions(raw_batch.select(*RAW_COLUMNS), tables.raw, PARTITIONS)
+        step("raw")
+
+        quarantine = quarantine_rows(parsed).select(
+            "tenant_name", "process_id", "base_name", *QUARANTINE_SCHEMA.names)
+        write_csv_folders(quarantine, tables.quarantine,
+                          ["tenant_name", "process_id", "base_name"])
+        step("quarantine")
+
+        history = read_or_empty(spark, tables.core, CORE_SCHEMA).join(
+            pending.select("process_id"), "process_id", "left_anti")
+        hashed = with_hashes(raw_batch, specs_for_hashing(zone.load_specs)).select(*CORE_COLUMNS)
+        # Core is read for history and written in the same job: dynamic
+        # partition overwrite only replaces the pending loads' partitions,
+        # which the history excludes, and commits after every read is done.
+        delta = insert_only_delta(hashed, history, CHANGE_KEY, "process_id")
+        write_partitions(delta, tables.core, PARTITIONS)
+        step("core")
+    finally:
+        parsed.unpersist()
 
     finished = pending.select("process_id", "file_id",
                               F.lit(load_time).cast("timestamp").alias("finished_at"))
     append_rows(finished, tables.progress)
     step("progress")
-    return RunReport(pending.count(), refused)
+    pending.unpersist()
+    return RunReport(n_pending, refused)
 
 
 def _epoch() -> dt.datetime:

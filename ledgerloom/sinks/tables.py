@@ -42,7 +42,9 @@ def align_to_table(df: DataFrame, schema: StructType | None) -> DataFrame:
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Add (or replace) exactly the partitions present in ``df``."""
     aligned = align_to_table(df, table_schema(df.sparkSession, path))
-    (aligned.write.mode("overwrite")
+    # Rebalance on the partition columns: one writer per partition value,
+    # with AQE splitting a partition that holds a large share of the rows.
+    (aligned.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))
@@ -71,7 +73,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 def write_csv_folders(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Headered CSV, one folder per partition value, replacing those folders."""
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("header", True)
      .option("escape", '"')

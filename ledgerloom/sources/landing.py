@@ -32,7 +32,7 @@ def landed_lines(landed_files: DataFrame, file_lines: DataFrame, kinds: Iterable
     carriage return."""
     files = files_of_kind(landed_files, kinds).select("file_id", *file_columns)
     return (
-        file_lines.join(files, "file_id")
+        spread_for_cpu(file_lines).join(files, "file_id")
         .select("file_id", "line_no", C.strip_trailing_cr(F.col("line")).alias("text"),
                 *file_columns)
     )
@@ -46,6 +46,11 @@ def parse_account_lines(lines: DataFrame, keep: Iterable[str] = (),
     file is skipped whatever its text. Blank lines give no row. The output
     has ``file_id, line_no``, the business columns, ``malformed``,
     ``bad_record`` (the line text when malformed) and the ``keep`` columns.
+
+    The split into fields is the costly step and runs once per line: the
+    typed columns come out of a generator (``inline``), and Catalyst does
+    not push later filters on generated columns below it, where they would
+    repeat the parse inside the filter.
     """
     keep = list(keep)
     data = lines.where(~C.is_blank(F.col("text")))
@@ -58,12 +63,19 @@ def parse_account_lines(lines: DataFrame, keep: Iterable[str] = (),
                                 *[typed[n].alias(n) for n in C.ACCOUNT_COLUMNS])
     malformed = C.account_line_malformed(F.col("_fields"),
                                          {n: F.col(n) for n in C.ACCOUNT_COLUMNS})
-    return parsed.select(
-        "file_id", "line_no", *C.ACCOUNT_COLUMNS,
-        malformed.alias("malformed"),
-        F.when(malformed, F.col("text")).alias("bad_record"),
-        *keep,
-    )
+    row = F.struct(*[F.col(n) for n in C.ACCOUNT_COLUMNS], malformed.alias("malformed"),
+                   F.when(malformed, F.col("text")).alias("bad_record"))
+    return parsed.select("file_id", "line_no", *keep, F.inline(F.array(row))).select(
+        "file_id", "line_no", *C.ACCOUNT_COLUMNS, "malformed", "bad_record", *keep)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core before CPU-heavy
+    parsing. Large inputs already have many splits and are left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def scan_csv_typed(landed_files: DataFrame, file_lines: DataFrame) -> DataFrame:
