@@ -6,48 +6,61 @@ Spark code: DuckDB's regular expressions have no look-around, so fields are
 cut by a left-to-right tokenizer instead.
 """
 
-# Every account CSV data line parsed: lineage, typed fields, malformed flag.
-PARSED_ACCOUNT_LINES_CTE = r"""
-acct_lines AS (
-  SELECT l.file_id, l.line_no, regexp_replace(l.line, '\r$', '') AS text,
-         f.process_id, f.spec_id, f.path
-  FROM file_lines l JOIN landed_files f USING (file_id)
-  WHERE f.kind = 'account_csv'
-),
-acct_tok AS (
+
+def _csv_parse_ctes(lines_sql: str, name: str, header: bool) -> str:
+    """CTEs parsing account CSV lines (file_id, line_no, text, ...) into
+    ``<name>``: typed fields and the malformed flag. Blank lines give no row
+    when ``header``; headerless (bulk) parsing keeps them as one-field lines."""
+    keep_rows = "line_no > 0 AND text <> ''" if header else "TRUE"
+    return rf"""
+{name}_lines AS ({lines_sql}),
+{name}_tok AS (
   SELECT *, list_transform(
            regexp_extract_all(text || ',', '((?:"(?:[^"]|"")*"|[^,"])*),', 1),
            lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
                      THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END) AS f
-  FROM acct_lines WHERE line_no > 0 AND text <> ''
+  FROM {name}_lines WHERE {keep_rows}
 ),
-acct_raw AS (
-  SELECT file_id, line_no, text, process_id, spec_id, path, f,
-         nullif(f[1], '') AS s_id, nullif(f[2], '') AS name, nullif(f[3], '') AS email,
+{name}_raw AS (
+  SELECT *, nullif(f[1], '') AS s_id, nullif(f[2], '') AS name, nullif(f[3], '') AS email,
          nullif(f[4], '') AS country, nullif(f[5], '') AS s_amount,
          nullif(f[6], '') AS s_opened, nullif(f[7], '') AS status
-  FROM acct_tok
+  FROM {name}_tok
 ),
-acct_parsed AS (
-  SELECT file_id, line_no, text, process_id, spec_id, path,
+{name}_parsed AS (
+  SELECT *,
          CASE WHEN regexp_full_match(s_id, '[+-]?[0-9]+') THEN TRY_CAST(s_id AS BIGINT) END AS id,
-         name, email, country,
          CASE WHEN regexp_full_match(s_amount, '[+-]?[0-9]+(\.[0-9]+)?')
               THEN TRY_CAST(s_amount AS DECIMAL(12,2)) END AS amount,
-         CASE WHEN regexp_full_match(s_opened, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         CASE WHEN regexp_full_match(s_opened, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
               THEN TRY_CAST(s_opened AS DATE) END AS opened_on,
-         status, s_id, s_amount, s_opened, len(f) AS n_fields
-  FROM acct_raw
+         len(f) AS n_fields
+  FROM {name}_raw
 ),
-acct AS (
-  SELECT file_id, line_no, text, process_id, spec_id, path,
-         id, name, email, country, amount, opened_on, status,
+{name} AS (
+  SELECT * EXCLUDE (f, s_id, s_amount, s_opened, n_fields),
          (n_fields <> 7 OR (s_id IS NOT NULL AND id IS NULL)
           OR (s_amount IS NOT NULL AND amount IS NULL)
-          OR (s_opened IS NOT NULL AND opened_on IS NULL)) AS malformed
-  FROM acct_parsed
+          OR (s_opened IS NOT NULL AND opened_on IS NULL)) AS malformed,
+         (id IS NULL AND name IS NULL AND email IS NULL AND country IS NULL
+          AND amount IS NULL AND opened_on IS NULL AND status IS NULL) AS all_null
+  FROM {name}_parsed
 )"""
 
+
+# Every account CSV data line parsed: lineage, typed fields, malformed flag.
+PARSED_ACCOUNT_LINES_CTE = _csv_parse_ctes(
+    r"""SELECT l.file_id, l.line_no, regexp_replace(l.line, '\r$', '') AS text,
+         f.process_id, f.spec_id, f.path
+  FROM file_lines l JOIN landed_files f USING (file_id)
+  WHERE f.kind = 'account_csv'""", "acct", header=True)
+
+# Every line of every headerless bulk file parsed the same way.
+PARSED_BULK_LINES_CTE = _csv_parse_ctes(
+    r"""SELECT l.file_id, l.line_no, regexp_replace(l.line, '\r$', '') AS text
+  FROM file_lines l JOIN landed_files f USING (file_id)
+  WHERE f.kind = 'bulk_csv'""", "bulk", header=False)
+
 # Raw rows of every load (spec with a tenant), with the four fingerprints.
 HASHED_RAW_ROWS_CTE = PARSED_ACCOUNT_LINES_CTE + r""",
 loads AS (
@@ -59,8 +72,7 @@ raw_rows AS (
   SELECT * FROM loads
   WHERE CASE WHEN lower(coalesce(on_bad, 'copy')) = 'reject'
              THEN NOT malformed AND id IS NOT NULL
-             ELSE NOT (id IS NULL AND name IS NULL AND email IS NULL AND country IS NULL
-                       AND amount IS NULL AND opened_on IS NULL AND status IS NULL) END
+             ELSE NOT all_null END
 ),
 enc AS (
   SELECT *,
