@@ -23,8 +23,13 @@ def table_schema(spark: SparkSession, path: str) -> StructType | None:
         return None
 
 
-def align_to_table(df: DataFrame, schema: StructType | None) -> DataFrame:
-    """Order ``df``'s columns as the table's; names and types must match."""
+def align_to_table(df: DataFrame, schema: StructType | None,
+                   partition_by: Sequence[str] = ()) -> DataFrame:
+    """Order ``df``'s columns as the table's; names and types must match.
+
+    Partition columns are matched by name only: their type on read is
+    inferred from folder names, not stored.
+    """
     if schema is None:
         return df
     want = {f.name: f.dataType for f in schema.fields}
@@ -33,7 +38,7 @@ def align_to_table(df: DataFrame, schema: StructType | None) -> DataFrame:
         raise ValueError(
             f"columns differ from the table: missing {sorted(set(want) - set(have))}, "
             f"extra {sorted(set(have) - set(want))}")
-    wrong = [n for n in want if want[n] != have[n]]
+    wrong = [n for n in want if want[n] != have[n] and n not in partition_by]
     if wrong:
         raise ValueError(f"column types differ from the table: {wrong}")
     return df.select(*schema.names)
@@ -41,7 +46,7 @@ def align_to_table(df: DataFrame, schema: StructType | None) -> DataFrame:
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Add (or replace) exactly the partitions present in ``df``."""
-    aligned = align_to_table(df, table_schema(df.sparkSession, path))
+    aligned = align_to_table(df, table_schema(df.sparkSession, path), partition_by)
     # Rebalance on the partition columns: one writer per partition value,
     # with AQE splitting a partition that holds a large share of the rows.
     (aligned.hint("rebalance", *partition_by).write.mode("overwrite")
@@ -52,7 +57,7 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Plain append, columns aligned by name."""
-    aligned = align_to_table(df, table_schema(df.sparkSession, path))
+    aligned = align_to_table(df, table_schema(df.sparkSession, path), partition_by)
     writer = aligned.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
