@@ -41,4 +41,5 @@ def zone(spark: SparkSession, files: list[tuple], specs: list[tuple]) -> Landing
 
 
 def rows(df: DataFrame, *cols) -> list[tuple]:
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()),
+                  key=lambda t: tuple((x is None, str(x)) for x in t))
