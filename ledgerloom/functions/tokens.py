@@ -23,10 +23,9 @@ def base64url_text(part: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def json_object(text: Column) -> Column:
-    """Parsed JSON (variant) when ``text`` is a JSON object, else NULL."""
-    v = F.try_parse_json(text)
-    return F.when(F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)), v)
+def is_json_object(v: Column) -> Column:
+    """True when a parsed variant is a JSON object (False for NULL)."""
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
 def string_claim(v: Column, name: str) -> Column:
@@ -41,17 +40,17 @@ def integer_claim(v: Column, name: str) -> Column:
                   F.try_variant_get(v, f"$.{name}", "bigint"))
 
 
-def decode_columns(token: Column) -> dict[str, Column]:
-    """Intermediate columns of a token: its parts, decoded texts and the
-    reason it is malformed (NULL when well formed)."""
-    parts = F.split(token, "\\.", -1)
-    header_part, payload_part = F.get(parts, 0), F.get(parts, 1)
-    header_text = base64url_text(header_part)
-    payload_text = base64url_text(payload_part)
-    alphabet_ok = header_part.rlike(_BASE64URL) & payload_part.rlike(_BASE64URL)
-    decoded_ok = (json_object(header_text).isNotNull() & json_object(payload_text).isNotNull())
-    reason = (F.when(token.isNull(), F.lit("null"))
-              .when(F.size(parts) != 3, F.lit("parts"))
-              .when(~alphabet_ok, F.lit("alphabet"))
-              .when(~F.coalesce(decoded_ok, F.lit(False)), F.lit("decode")))
-    return {"header_text": header_text, "payload_text": payload_text, "reason": reason}
+def token_parts(token: Column) -> Column:
+    return F.split(token, "\\.", -1)
+
+
+def malformed_reason(token: Column, parts: Column, header_v: Column,
+                     payload_v: Column) -> Column:
+    """The first rule a token fails, NULL when well formed: 'null', 'parts'
+    (not three dot-separated parts), 'alphabet' (header or payload outside
+    base64url and padding), 'decode' (not a UTF-8 JSON object)."""
+    alphabet_ok = (F.get(parts, 0).rlike(_BASE64URL) & F.get(parts, 1).rlike(_BASE64URL))
+    return (F.when(token.isNull(), F.lit("null"))
+            .when(F.size(parts) != 3, F.lit("parts"))
+            .when(~alphabet_ok, F.lit("alphabet"))
+            .when(~(is_json_object(header_v) & is_json_object(payload_v)), F.lit("decode")))

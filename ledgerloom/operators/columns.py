@@ -38,3 +38,16 @@ def filter_null_key(df: DataFrame, key: str = "id") -> DataFrame:
 def drop_empty_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop rows in which every listed column is NULL."""
     return df.dropna(how="all", subset=list(columns))
+
+
+def with_columns_once(df: DataFrame, columns: Mapping[str, object]) -> DataFrame:
+    """Add computed columns that later steps may reference many times.
+
+    The columns come out of a generator (``inline`` of a one-element
+    array), so Catalyst cannot substitute their expressions into later
+    projections or pushed-down filters: each is evaluated once per row.
+    Use it for costly expressions (JSON parsing, decoding) that several
+    outputs or filters read.
+    """
+    row = F.struct(*[col.alias(name) for name, col in columns.items()])
+    return df.select("*", F.inline(F.array(row)))

@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.columns import with_columns_once
 from ledgerloom.session import work_folder
 from ledgerloom.sources.tables import read_table
 
@@ -110,14 +111,16 @@ def batch_generate(requests: DataFrame, model_factory: Callable[[], TextModel],
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Text and ok flag: a 200 whose body is an object with a non-empty
     ``results`` array whose first element has a string ``generated_text``
-    gives that text; other 200s give NULL; other statuses keep the body."""
-    v = F.try_parse_json(F.col("body"))
+    gives that text; other 200s give NULL; other statuses keep the body.
+    The body is parsed once per row."""
+    parsed = with_columns_once(responses, {"_v": F.try_parse_json(F.col("body"))})
+    v = F.col("_v")
     first = F.variant_get(v, "$.results[0].generated_text", "variant")
     is_text = F.coalesce(F.schema_of_variant(first) == F.lit("STRING"), F.lit(False))
     text = F.when(is_text, F.try_variant_get(v, "$.results[0].generated_text", "string"))
     ok200 = (F.col("status") == 200) & is_text
-    return responses.select(
-        "*",
+    return parsed.select(
+        *responses.columns,
         F.when(F.col("status") == 200, text).otherwise(F.col("body")).alias("text"),
         F.coalesce(ok200, F.lit(False)).alias("ok"))
 

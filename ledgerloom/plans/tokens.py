@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import tokens as T
+from ledgerloom.operators.columns import with_columns_once
 from ledgerloom.plans.classifier import utc_day
+from ledgerloom.sources.landing import spread_for_cpu
 from ledgerloom.sources.tables import read_table
 
 # A token with this many seconds left, or fewer, is due for renewal.
@@ -22,20 +24,29 @@ RENEWAL_MARGIN_S = 60
 
 def decode(log: DataFrame) -> DataFrame:
     """Per log row: well_formed, header and payload JSON text, typed claims,
-    the malformed reason, plus the log columns."""
-    c = T.decode_columns(F.col("token"))
-    staged = log.select("*", c["reason"].alias("malformed_reason"),
-                        c["header_text"].alias("_h"), c["payload_text"].alias("_p"))
+    the malformed reason, plus the log columns.
+
+    Each costly step (split, base64 decode, JSON parse) is computed once per
+    row and read by every claim.
+    """
+    parts = with_columns_once(log, {"_parts": T.token_parts(F.col("token"))})
+    texts = with_columns_once(parts, {
+        "_h": T.base64url_text(F.get(F.col("_parts"), 0)),
+        "_p": T.base64url_text(F.get(F.col("_parts"), 1))})
+    parsed = with_columns_once(texts, {"_hv": F.try_parse_json(F.col("_h")),
+                                       "_pv": F.try_parse_json(F.col("_p"))})
+    reason = T.malformed_reason(F.col("token"), F.col("_parts"), F.col("_hv"), F.col("_pv"))
+    flagged = with_columns_once(parsed, {"malformed_reason": reason})
     well = F.col("malformed_reason").isNull()
-    payload = F.try_parse_json(F.col("_p"))
-    return staged.select(
+    pv = F.col("_pv")
+    return flagged.select(
         *log.columns, "malformed_reason", well.alias("well_formed"),
         F.when(well, F.col("_h")).alias("header"),
         F.when(well, F.col("_p")).alias("payload"),
-        F.when(well, T.string_claim(payload, "sub")).alias("sub"),
-        F.when(well, T.string_claim(payload, "iss")).alias("iss"),
-        F.when(well, T.integer_claim(payload, "iat")).alias("iat"),
-        F.when(well, T.integer_claim(payload, "exp")).alias("exp"))
+        F.when(well, T.string_claim(pv, "sub")).alias("sub"),
+        F.when(well, T.string_claim(pv, "iss")).alias("iss"),
+        F.when(well, T.integer_claim(pv, "iat")).alias("iat"),
+        F.when(well, T.integer_claim(pv, "exp")).alias("exp"))
 
 
 def with_expiry(decoded: DataFrame) -> DataFrame:
@@ -102,13 +113,17 @@ def hourly_usage(checked: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- queries
 
+def _log(spark, folder):
+    return spread_for_cpu(read_table(spark, folder, "token_log"))
+
+
 def _checked(spark, folder):
-    return with_expiry(decode(read_table(spark, folder, "token_log")))
+    return with_expiry(decode(_log(spark, folder)))
 
 
 def decode_query(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded header, payload and claims per logged token."""
-    return decode(read_table(spark, folder, "token_log")).select(
+    return decode(_log(spark, folder)).select(
         "token_id", "well_formed", "header", "payload", "sub", "iss", "iat", "exp")
 
 
@@ -134,17 +149,17 @@ def after_expiry_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def lifetimes_query(spark: SparkSession, folder: str) -> DataFrame:
     """Per-service distribution of issued token lifetimes."""
-    return lifetimes(decode(read_table(spark, folder, "token_log")))
+    return lifetimes(decode(_log(spark, folder)))
 
 
 def malformed_query(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed tokens by the first rule they fail."""
-    return malformed_breakdown(decode(read_table(spark, folder, "token_log")))
+    return malformed_breakdown(decode(_log(spark, folder)))
 
 
 def distinct_subjects_query(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct subjects per service per UTC day."""
-    return distinct_subjects(decode(read_table(spark, folder, "token_log")))
+    return distinct_subjects(decode(_log(spark, folder)))
 
 
 def hourly_usage_query(spark: SparkSession, folder: str) -> DataFrame:
