@@ -58,8 +58,13 @@ def unquote(field: Column) -> Column:
 
 
 def csv_fields(text: Column) -> Column:
-    """Array of unquoted field texts of one CSV line."""
-    return F.transform(split_quoted(text), unquote)
+    """Array of unquoted field texts of one CSV line.
+
+    Lines without a double quote (most of them) take a plain split; only
+    quoted lines pay for the quote-aware split and unquoting.
+    """
+    return F.when(text.contains('"'), F.transform(split_quoted(text), unquote)).otherwise(
+        F.split(text, ",", -1))
 
 
 def typed_field(raw: Column, type_name: str) -> Column:
