@@ -1,17 +1,24 @@
-"""Attach a one-row aggregate (a grand total) to every row of a frame."""
+"""Attach a grand total (a one-row aggregate) to a small, bounded frame."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_total(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Join a global aggregate (one row by construction) onto ``df``.
+def with_total(small: DataFrame, one_row: DataFrame, total_col: str = "_total") -> DataFrame:
+    """Add ``one_row``'s single column as ``total_col`` to every row of ``small``.
 
-    The join is an equi-join on a constant key against a single-row side,
-    which Spark broadcasts; it adds the total's columns to each row.
+    ``small`` must be bounded by construction (a top-k result, a sketch's
+    candidate list): the rows and the total are unioned and the total is
+    spread with a window over that handful of rows. No join is involved,
+    so nothing turns into a cross product.
     """
-    left = df.withColumn("_one", F.lit(1))
-    right = F.broadcast(one_row.withColumn("_one", F.lit(1)))
-    return left.join(right, "_one").drop("_one")
+    value = one_row.columns[0]
+    rows = small.withColumn("_is_total", F.lit(False)).withColumn(
+        total_col, F.lit(None).cast("bigint"))
+    total = one_row.select(F.col(value).cast("bigint").alias(total_col)).withColumn(
+        "_is_total", F.lit(True))
+    both = rows.unionByName(total, allowMissingColumns=True)
+    spread = both.withColumn(total_col, F.max(total_col).over(Window.partitionBy()))
+    return spread.where(~F.col("_is_total")).drop("_is_total")

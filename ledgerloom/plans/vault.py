@@ -53,7 +53,7 @@ from ledgerloom.operators.change_detection import (
 )
 from ledgerloom.operators.running import running_totals
 from ledgerloom.session import work_folder
-from ledgerloom.sinks.tables import append_rows, read_or_empty, write_csv_folders, write_partitions
+from ledgerloom.sinks.tables import read_or_empty, write_csv_folders, write_partitions
 from ledgerloom.sources.landing import ACCOUNT_CSV, BULK_CSV, parse_account_lines, spread_for_cpu
 from ledgerloom.sources.tables import read_table
 
@@ -267,7 +267,7 @@ def run_landing_zone(spark: SparkSession, zone: LandingZone, tables: VaultTables
     parsed = parsed_load_lines(zone, pending).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         raw_batch = stamp(batch_rows(parsed), load_time)
-        write_partitions(raw_batch.select(*RAW_COLUMNS), tables.raw, PARTITIONS)
+        write_partitions(raw_batch.select(*RAW_COLUMNS), tables.raw, PARTITIONS, RAW_SCHEMA)
         step("raw")
 
         quarantine = quarantine_rows(parsed).select(
@@ -283,14 +283,14 @@ def run_landing_zone(spark: SparkSession, zone: LandingZone, tables: VaultTables
         # partition overwrite only replaces the pending loads' partitions,
         # which the history excludes, and commits after every read is done.
         delta = insert_only_delta(hashed, history, CHANGE_KEY, "process_id")
-        write_partitions(delta, tables.core, PARTITIONS)
+        write_partitions(delta, tables.core, PARTITIONS, CORE_SCHEMA)
         step("core")
     finally:
         parsed.unpersist()
 
     finished = pending.select("process_id", "file_id",
                               F.lit(load_time).cast("timestamp").alias("finished_at"))
-    append_rows(finished, tables.progress)
+    finished.write.mode("append").parquet(tables.progress)
     step("progress")
     pending.unpersist()
     return RunReport(n_pending, refused)

@@ -44,9 +44,15 @@ def align_to_table(df: DataFrame, schema: StructType | None,
     return df.select(*schema.names)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Add (or replace) exactly the partitions present in ``df``."""
-    aligned = align_to_table(df, table_schema(df.sparkSession, path), partition_by)
+def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
+                     schema: StructType | None = None) -> None:
+    """Add (or replace) exactly the partitions present in ``df``.
+
+    With ``schema`` (the table's declared schema) columns are aligned to it
+    without reading the table; otherwise the table's schema is read.
+    """
+    target = schema if schema is not None else table_schema(df.sparkSession, path)
+    aligned = align_to_table(df, target, partition_by)
     # Rebalance on the partition columns: one writer per partition value,
     # with AQE splitting a partition that holds a large share of the rows.
     (aligned.hint("rebalance", *partition_by).write.mode("overwrite")
@@ -71,9 +77,10 @@ def replace_table(df: DataFrame, path: str) -> None:
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path`` read with a known schema; empty when absent."""
-    if table_schema(spark, path) is None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
 
 
 def write_csv_folders(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
