@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import csv_fields as C
+from ledgerloom.operators.broadcast import broadcast_checked
 from ledgerloom.plans import vault as V
 from ledgerloom.sources.landing import (
     ACCOUNT_CSV, files_of_kind, landed_lines, parse_account_lines,
@@ -149,7 +150,7 @@ def quarantine_path_collisions(landed_files: DataFrame, load_specs: DataFrame) -
     """Base names shared by two or more account files, with distinct tenants."""
     files = files_of_kind(landed_files, [ACCOUNT_CSV]).select(
         F.regexp_extract("path", "([^/]*)$", 1).alias("base_name"), "spec_id")
-    with_tenant = files.join(F.broadcast(load_specs.select("spec_id", "tenant_name")),
+    with_tenant = files.join(broadcast_checked(load_specs.select("spec_id", "tenant_name")),
                              "spec_id", "left")
     return (with_tenant.groupBy("base_name")
             .agg(F.count("*").alias("n_files"),
