@@ -101,9 +101,7 @@ def latest_summary_lines(landed_files: DataFrame, file_lines: DataFrame) -> Data
     refresh in process order leaves in the table."""
     summaries = landed_files.where(F.col("kind") == "summary_txt")
     latest = summaries.agg(F.max("process_id").alias("process_id"))
-    chosen = summaries.join(latest, "process_id").select("file_id", "kind")
-    files = landed_files.join(chosen.select("file_id"), "file_id", "left_semi")
-    return scan_text_lines(files, file_lines)
+    return scan_text_lines(summaries.join(latest, "process_id", "left_semi"), file_lines)
 
 
 def summary_rows(landed_files: DataFrame, file_lines: DataFrame) -> DataFrame:
@@ -125,29 +123,12 @@ def duplicate_customers(summary: DataFrame) -> DataFrame:
             .where(F.col("n_lines") >= 2))
 
 
-def export_splits(df: DataFrame, lake: str, split_col: str, splits: Sequence[str],
-                  mapping: Sequence[Mapping]) -> None:
-    """One Parquet folder per split value; other values are not exported."""
-    for split in splits:
-        part = apply_mapping(df.where(F.col(split_col) == F.lit(split)), mapping)
-        part.write.mode("append").parquet(os.path.join(lake, split))
-
-
-def read_splits(spark: SparkSession, lake: str, splits: Sequence[str]) -> DataFrame:
-    out = None
-    for split in splits:
-        part = spark.read.parquet(os.path.join(lake, split)).select(
-            F.lit(split).alias("split"), "*")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def bulk_outcomes(landed_files: DataFrame, file_lines: DataFrame) -> DataFrame:
     """Per bulk file: loadable when every line has seven fields that parse;
     the line count and the first bad line."""
     files = landed_files.where(F.col("kind") == BULK_CSV).select("file_id")
     lines = landed_lines(landed_files, file_lines, [BULK_CSV])
-    parsed = parse_account_lines(lines.withColumn("text", F.col("text")), header=False)
+    parsed = parse_account_lines(lines, header=False)
     # parse_account_lines drops blank lines; a blank line has one field and is bad.
     blank_bad = lines.where(C.is_blank(F.col("text"))).select(
         "file_id", "line_no", F.lit(True).alias("malformed"))

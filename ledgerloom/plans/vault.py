@@ -48,6 +48,9 @@ from pyspark.sql.types import (
 from ledgerloom.functions import csv_fields as C
 from ledgerloom.functions.fingerprint import field_text, fingerprint, fingerprint_by_names
 from ledgerloom.operators.broadcast import broadcast_checked
+from ledgerloom.operators.columns import (
+    add_audit_columns, drop_empty_rows, filter_null_key, partition_columns_last,
+)
 from ledgerloom.operators.change_detection import (
     first_load_copies, insert_only_delta, unseen_versions,
 )
@@ -182,15 +185,19 @@ def parsed_load_lines(zone: LandingZone, loads: DataFrame) -> DataFrame:
 
 
 def batch_rows(parsed: DataFrame) -> DataFrame:
-    """The rows a load appends to raw, before stamping: ``on_bad`` decides."""
-    all_null = C.all_fields_null({n: F.col(n) for n in C.ACCOUNT_COLUMNS})
+    """The rows a load appends to raw, before stamping. ``on_bad='copy'``
+    (the default) keeps every row that is not entirely empty; ``'reject'``
+    keeps only well-formed rows with an id."""
     reject = F.coalesce(F.lower(F.col("on_bad")) == F.lit("reject"), F.lit(False))
-    keep = F.when(reject, ~F.col("malformed") & F.col("id").isNotNull()).otherwise(~all_null)
-    return parsed.where(keep)
+    copied = drop_empty_rows(parsed.where(~reject), C.ACCOUNT_COLUMNS)
+    accepted = parsed.where(reject & ~F.col("malformed") & F.col("id").isNotNull())
+    return copied.unionByName(accepted)
 
 
 def stamp(batch: DataFrame, load_time: dt.datetime) -> DataFrame:
-    return batch.withColumn("insert_tst", F.lit(load_time).cast("timestamp"))
+    """Stamp one load time on every row (the other audit columns come from
+    each row's load spec and file)."""
+    return add_audit_columns(batch, {"insert_tst": load_time})
 
 
 def with_hashes(rows: DataFrame, specs: DataFrame) -> DataFrame:
@@ -211,7 +218,7 @@ def with_hashes(rows: DataFrame, specs: DataFrame) -> DataFrame:
 
 def quarantine_rows(parsed: DataFrame) -> DataFrame:
     """Rows without an id, with the original text of malformed lines."""
-    return parsed.where(F.col("id").isNull())
+    return filter_null_key(parsed, "id")
 
 
 def hashed_raw_rows(zone: LandingZone, load_time: dt.datetime | None = None) -> DataFrame:
@@ -267,7 +274,8 @@ def run_landing_zone(spark: SparkSession, zone: LandingZone, tables: VaultTables
     parsed = parsed_load_lines(zone, pending).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         raw_batch = stamp(batch_rows(parsed), load_time)
-        write_partitions(raw_batch.select(*RAW_COLUMNS), tables.raw, PARTITIONS, RAW_SCHEMA)
+        raw_rows = partition_columns_last(raw_batch.select(*RAW_COLUMNS), PARTITIONS)
+        write_partitions(raw_rows, tables.raw, PARTITIONS, RAW_SCHEMA)
         step("raw")
 
         quarantine = quarantine_rows(parsed).select(
