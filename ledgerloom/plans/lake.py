@@ -215,3 +215,20 @@ def bulk_outcomes_query(spark: SparkSession, folder: str) -> DataFrame:
 def _business_schema():
     from ledgerloom.plans.vault import BUSINESS_SCHEMA
     return BUSINESS_SCHEMA
+
+
+def bulk_copy_csv_files(spark: SparkSession, path: str, table_path: str) -> DataFrame:
+    """Bulk-append headerless account CSV files from a path to the accounts
+    table; a file with any malformed line loads nothing. Returns the
+    rejected files with one of their bad lines."""
+    from ledgerloom.plans.vault import BUSINESS_SCHEMA
+    from ledgerloom.sources.files import files_with_bad_rows, parse_csv_full_width
+    parsed = parse_csv_full_width(spark, path, BUSINESS_SCHEMA, header=False)
+    try:
+        rejected = files_with_bad_rows(parsed).cache()
+        rejected.count()
+        good = parsed.join(rejected.select("source_file"), "source_file", "left_anti")
+        append_rows(good.select(*C.ACCOUNT_COLUMNS), table_path)
+    finally:
+        parsed.unpersist()
+    return rejected

@@ -66,3 +66,18 @@ def test_insert_aligns_by_name(spark, tmp_path):
             insert_into_table(df.drop("email"), table)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def test_bulk_csv_files_all_or_nothing(spark, tmp_path):
+    from ledgerloom.plans.lake import bulk_copy_csv_files
+    from ledgerloom.plans.vault import BUSINESS_SCHEMA
+    drop = tmp_path / "bulk"
+    drop.mkdir()
+    (drop / "good.csv").write_text('1,"say ""hi"", ok",,,2.00,,\n2,b,,,3.00,,\n', encoding="utf-8")
+    (drop / "bad.csv").write_text("3,c,,,1.00,,\n5,ed,,,oops,,\n", encoding="utf-8")
+    table = str(tmp_path / "accounts")
+    spark.createDataFrame([], BUSINESS_SCHEMA).write.parquet(table)
+    rejected = bulk_copy_csv_files(spark, str(drop), table)
+    assert [r["source_file"].endswith("bad.csv") for r in rejected.collect()] == [True]
+    names = sorted(r["name"] for r in spark.read.parquet(table).collect())
+    assert names == ["b", 'say "hi", ok']
