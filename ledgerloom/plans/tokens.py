@@ -89,7 +89,8 @@ def lifetimes(decoded: DataFrame) -> DataFrame:
     return tokens.groupBy("service").agg(
         F.count("*").alias("n_tokens"),
         F.min("life").alias("min_life"), F.max("life").alias("max_life"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY life)").alias("median_life"))
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY life)").cast("bigint")
+        .alias("median_life"))
 
 
 def malformed_breakdown(decoded: DataFrame) -> DataFrame:
