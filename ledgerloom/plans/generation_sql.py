@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the generation and token-audit
+"""Expected-result SQL (DuckDB dialect) for the generation and token-audit
 queries, used as tests over the tables registered under their names."""
 
 _NL = "chr(10)"

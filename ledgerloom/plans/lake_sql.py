@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the summary-text loads and requests
+"""Expected-result SQL (DuckDB dialect) for the summary-text loads and requests
 reports, used as tests over the tables registered under their names."""
 
 _SUMMARY_LINES_CTE = r"""

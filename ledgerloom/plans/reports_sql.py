@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the vault reports and landing audits.
+"""Expected-result SQL (DuckDB dialect) for the vault reports and landing audits.
 
 Used as tests: each states what its query returns over the landing-zone
 tables registered as views under their own names.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the vault queries, used as tests.
+"""Expected-result SQL (DuckDB dialect) for the vault queries, used as tests.
 
 Each constant states what a query returns over the landing-zone tables
 registered as views under their own names. They are independent of the
