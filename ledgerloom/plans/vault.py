@@ -113,6 +113,10 @@ class VaultTables:
     def progress(self) -> str:
         return os.path.join(self.root, "_progress", "accounts")
 
+    @property
+    def refused(self) -> str:
+        return os.path.join(self.root, "_refused", "accounts")
+
 
 @dataclass(frozen=True)
 class LandingZone:
@@ -300,6 +304,8 @@ def run_landing_zone(spark: SparkSession, zone: LandingZone, tables: VaultTables
                               F.lit(load_time).cast("timestamp").alias("finished_at"))
     finished.write.mode("append").parquet(tables.progress)
     step("progress")
+    # Files refused for a missing spec or tenant, as of this run.
+    refused.write.mode("overwrite").parquet(tables.refused)
     pending.unpersist()
     return RunReport(n_pending, refused)
 

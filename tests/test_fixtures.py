@@ -185,3 +185,12 @@ def test_quarantine_folders_per_tenant_process_and_file(spark):
                    if any(n.endswith(".csv") for n in names))
     assert found == ["tenant_name=t1/process_id=10/base_name=f1.csv",
                      "tenant_name=t2/process_id=20/base_name=f2.csv"]
+
+
+def test_run_reports_refused_files(spark):
+    z = zone(spark, [(1, 1, 10, ["1,a,,,1.00,,"]), (2, 2, 20, ["2,b,,,1.00,,"])],
+             [spec(1, "t1"), spec(2, " ")])
+    tables = _run(spark, z)
+    refused = spark.read.parquet(tables.refused)
+    assert rows(refused, "file_id", "reason") == [(2, "no_tenant")]
+    assert V.read_raw(spark, tables).count() == 1
