@@ -33,6 +33,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -443,10 +445,38 @@ def load_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     return load_counts(spark, zone, tables)
 
 
+def run_stopped_after(spark: SparkSession, zone: LandingZone, tables: VaultTables,
+                      seconds: float, **kwargs) -> bool:
+    """Start a landing-zone run and cancel its Spark jobs after ``seconds``,
+    as if the run were killed mid-write. Returns True when it was cut."""
+    sc = spark.sparkContext
+    group = f"vault-stop-{uuid.uuid4().hex[:8]}"
+    sc.setJobGroup(group, "landing-zone run stopped on purpose", interruptOnCancel=True)
+    finished = threading.Event()
+
+    def cancel_from_then_on():
+        # Cancel whatever job of the run is active, until the run ends.
+        if not finished.wait(seconds):
+            while not finished.wait(0.1):
+                sc.cancelJobGroup(group)
+
+    killer = threading.Thread(target=cancel_from_then_on, daemon=True)
+    killer.start()
+    try:
+        run_landing_zone(spark, zone, tables, **kwargs)
+        return False
+    except Exception:
+        return True
+    finally:
+        finished.set()
+        killer.join()
+        sc.setLocalProperty("spark.jobGroup.id", None)
+
+
 def resume_after_stop_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Recovery drill: stop the landing-zone load at several points (between
-    loads, after the raw write, after the core write), restart it each time,
-    and return the final core table."""
+    """Recovery drill: stop the landing-zone load at several points -- between
+    loads, right after the raw or core write, and in the middle of running
+    jobs -- restart it each time, and return the final core table."""
     zone = LandingZone.read(spark, folder)
     tables = _fresh_tables(spark, "vault-resume")
 
@@ -465,6 +495,8 @@ def resume_after_stop_query(spark: SparkSession, folder: str) -> DataFrame:
             run_landing_zone(spark, zone, tables, max_loads=3, on_step=stop_after(point))
         except Stop:
             pass
+    for seconds in (0.5, 2.0, 4.0):
+        run_stopped_after(spark, zone, tables, seconds, max_loads=5)
     run_landing_zone(spark, zone, tables)
     run_landing_zone(spark, zone, tables)
     return read_core(spark, tables)

@@ -194,3 +194,17 @@ def test_run_reports_refused_files(spark):
     refused = spark.read.parquet(tables.refused)
     assert rows(refused, "file_id", "reason") == [(2, "no_tenant")]
     assert V.read_raw(spark, tables).count() == 1
+
+
+def test_runs_cancelled_mid_flight_converge(spark):
+    files = [(i, 1, 10 * i, [f"{i % 4},n{i % 3},,,1.00,,", ",q,,,1.00,,"]) for i in range(1, 11)]
+    z = zone(spark, files, [spec(1, "t1")])
+    straight = V.read_core(spark, _run(spark, z)).drop("insert_tst")
+    tables = V.VaultTables(work_folder(spark, "fixture-cancel"))
+    for seconds in (0.3, 1.0, 2.0, 3.0):
+        V.run_stopped_after(spark, z, tables, seconds, max_loads=4)
+    V.run_landing_zone(spark, z, tables)
+    resumed = V.read_core(spark, tables).drop("insert_tst")
+    assert rows(resumed, *straight.columns) == rows(straight, *straight.columns)
+    raw = V.read_raw(spark, tables)
+    assert raw.count() == 20 and raw.groupBy("process_id").count().count() == 10
