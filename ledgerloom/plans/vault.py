@@ -147,13 +147,16 @@ def specs_for_hashing(load_specs: DataFrame) -> DataFrame:
 def check_spec_layout(load_specs: DataFrame) -> None:
     """All specs must name the hash columns and partitions the tables use.
 
-    Key column names that collide with a raw column are refused rather than
-    overwriting it.
+    A key column name that collides with a raw column is refused rather
+    than overwriting that column.
     """
     rows = (load_specs.select("id_field_name", "sid_field_name", "partitions")
             .distinct().limit(50).collect())
     for r in rows:
         names = (r["id_field_name"], r["sid_field_name"])
+        clash = [n for n in names if n in RAW_COLUMNS]
+        if clash:
+            raise ValueError(f"key column names collide with raw columns: {clash}")
         if names != ("id_hash", "sid_hash"):
             raise ValueError(f"unsupported hash column names {names}")
         if list(r["partitions"] or []) != PARTITIONS:
@@ -262,7 +265,7 @@ def run_landing_zone(spark: SparkSession, zone: LandingZone, tables: VaultTables
     after each write ("raw", "quarantine", "core", "progress").
     """
     check_spec_layout(zone.load_specs)
-    load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    load_time = load_time or dt.datetime.now(dt.timezone.utc)
     step = on_step or (lambda name: None)
     done = read_or_empty(spark, tables.progress, PROGRESS_SCHEMA).select("process_id")
     pending = account_loads(zone).join(done, "process_id", "left_anti")
@@ -270,12 +273,24 @@ def run_landing_zone(spark: SparkSession, zone: LandingZone, tables: VaultTables
         pending = pending.where(F.col("process_id") <= F.lit(up_to_process_id))
     if max_loads is not None:
         pending = pending.orderBy("process_id").limit(max_loads)
+    refused = refused_loads(zone)
     # The pending list is one row per file; pin it so every step of this run
     # sees the same loads (the progress log changes at the end of the run).
     pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
-    n_pending = pending.count()
-    refused = refused_loads(zone)
+    try:
+        n_pending = pending.count()
+        if n_pending:
+            _load_pending(spark, zone, tables, pending, load_time, step)
+        # Files refused for a missing spec or tenant, as of this run.
+        refused.write.mode("overwrite").parquet(tables.refused)
+    finally:
+        pending.unpersist()
+    return RunReport(n_pending, refused)
+
 
+def _load_pending(spark: SparkSession, zone: LandingZone, tables: VaultTables,
+                  pending: DataFrame, load_time: dt.datetime,
+                  step: Callable[[str], None]) -> None:
     # One parse feeds the raw write, the quarantine and the core delta.
     parsed = parsed_load_lines(zone, pending).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -306,14 +321,10 @@ def run_landing_zone(spark: SparkSession, zone: LandingZone, tables: VaultTables
                               F.lit(load_time).cast("timestamp").alias("finished_at"))
     finished.write.mode("append").parquet(tables.progress)
     step("progress")
-    # Files refused for a missing spec or tenant, as of this run.
-    refused.write.mode("overwrite").parquet(tables.refused)
-    pending.unpersist()
-    return RunReport(n_pending, refused)
 
 
 def _epoch() -> dt.datetime:
-    return dt.datetime(1970, 1, 1)
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def read_raw(spark: SparkSession, tables: VaultTables) -> DataFrame:
