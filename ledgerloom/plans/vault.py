@@ -32,6 +32,7 @@ core rows of unfinished loads never count as history.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import os
 import threading
 import uuid
@@ -49,7 +50,6 @@ from pyspark.sql.types import (
 
 from ledgerloom.functions import csv_fields as C
 from ledgerloom.functions.fingerprint import field_text, fingerprint, fingerprint_by_names
-from ledgerloom.operators.broadcast import broadcast_checked
 from ledgerloom.operators.columns import (
     add_audit_columns, drop_empty_rows, filter_null_key, partition_columns_last,
 )
@@ -90,6 +90,8 @@ QUARANTINE_SCHEMA = StructType(
 PROGRESS_SCHEMA = StructType([
     StructField("process_id", LongType()), StructField("file_id", LongType()),
     StructField("finished_at", TimestampType())])
+# Load-spec tables up to this many rows are broadcast to the joins that use them.
+SPEC_BROADCAST_MAX = 100_000
 LOAD_COLUMNS = ["file_id", "path", "base_name", "process_id", "spec_id", "tenant_name",
                 "source_system", "on_bad"]
 
@@ -133,15 +135,24 @@ class LandingZone:
                    read_table(spark, folder, "file_lines"),
                    read_table(spark, folder, "load_specs"))
 
+    @functools.cached_property
+    def specs_broadcastable(self) -> bool:
+        """Whether the load-spec table is small enough to broadcast (counted once)."""
+        return self.load_specs.count() <= SPEC_BROADCAST_MAX
+
+    def specs(self, *columns: str) -> DataFrame:
+        """Spec columns, hinted for broadcast when the table was found small."""
+        df = self.load_specs.select(*columns)
+        return F.broadcast(df) if self.specs_broadcastable else df
+
 
 def has_tenant(tenant):
     return tenant.isNotNull() & (F.trim(tenant) != F.lit(""))
 
 
-def specs_for_hashing(load_specs: DataFrame) -> DataFrame:
-    """The spec columns the hashes need; a load spec table is a handful of
-    rows, and the broadcast is taken only after counting it."""
-    return broadcast_checked(load_specs.select("spec_id", "id_fields", "sid_fields"))
+def specs_for_hashing(zone: LandingZone) -> DataFrame:
+    """The spec columns the hashes need (broadcast once the table is counted small)."""
+    return zone.specs("spec_id", "id_fields", "sid_fields")
 
 
 def check_spec_layout(load_specs: DataFrame) -> None:
@@ -165,20 +176,20 @@ def check_spec_layout(load_specs: DataFrame) -> None:
 
 def account_loads(zone: LandingZone) -> DataFrame:
     """Account CSV files that can load: they have a spec with a tenant."""
-    specs = zone.load_specs.where(has_tenant(F.col("tenant_name"))).select(
-        "spec_id", "tenant_name", "source_system", "on_bad")
+    specs = zone.specs("spec_id", "tenant_name", "source_system", "on_bad").where(
+        has_tenant(F.col("tenant_name")))
     files = zone.landed_files.where(F.col("kind") == ACCOUNT_CSV).select(
         "file_id", "path", F.regexp_extract("path", "([^/]*)$", 1).alias("base_name"),
         "process_id", "spec_id")
-    return files.join(broadcast_checked(specs), "spec_id").select(*LOAD_COLUMNS)
+    return files.join(specs, "spec_id").select(*LOAD_COLUMNS)
 
 
 def refused_loads(zone: LandingZone) -> DataFrame:
     """Account and bulk files that cannot load: no spec, or a spec without tenant."""
     files = zone.landed_files.where(F.col("kind").isin(ACCOUNT_CSV, BULK_CSV))
-    specs = zone.load_specs.select("spec_id", F.col("tenant_name").alias("_tenant"),
-                                   F.lit(True).alias("_known"))
-    joined = files.join(broadcast_checked(specs), "spec_id", "left")
+    specs = zone.specs("spec_id", "tenant_name").select(
+        "spec_id", F.col("tenant_name").alias("_tenant"), F.lit(True).alias("_known"))
+    joined = files.join(specs, "spec_id", "left")
     reason = (F.when(F.col("_known").isNull(), F.lit("no_spec"))
               .when(~has_tenant(F.col("_tenant")), F.lit("no_tenant")))
     return (joined.select("file_id", "path", reason.alias("reason"))
@@ -237,7 +248,7 @@ def hashed_raw_rows(zone: LandingZone, load_time: dt.datetime | None = None) ->
     loads = account_loads(zone)
     parsed = parsed_load_lines(zone, loads)
     rows = stamp(batch_rows(parsed), load_time or _epoch())
-    return with_hashes(rows, specs_for_hashing(zone.load_specs)).select(
+    return with_hashes(rows, specs_for_hashing(zone)).select(
         "file_id", "line_no", *CORE_COLUMNS)
 
 
@@ -307,7 +318,7 @@ def _load_pending(spark: SparkSession, zone: LandingZone, tables: VaultTables,
 
         history = read_or_empty(spark, tables.core, CORE_SCHEMA).join(
             pending.select("process_id"), "process_id", "left_anti")
-        hashed = with_hashes(raw_batch, specs_for_hashing(zone.load_specs)).select(*CORE_COLUMNS)
+        hashed = with_hashes(raw_batch, specs_for_hashing(zone)).select(*CORE_COLUMNS)
         # Core is read for history and written in the same job: dynamic
         # partition overwrite only replaces the pending loads' partitions,
         # which the history excludes, and commits after every read is done.

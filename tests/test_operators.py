@@ -83,7 +83,7 @@ def test_history_scan_reads_only_key_columns(spark):
     tables = V.VaultTables(work_folder(spark, "plan"))
     V.run_landing_zone(spark, z, tables)
     hashed = V.with_hashes(V.stamp(V.batch_rows(V.parsed_load_lines(z, V.account_loads(z))),
-                                   V._epoch()), V.specs_for_hashing(z.load_specs))
+                                   V._epoch()), V.specs_for_hashing(z))
     delta = V.insert_only_delta(hashed.select(*V.CORE_COLUMNS), V.read_core(spark, tables),
                                 V.CHANGE_KEY, "process_id")
     plan = delta._jdf.queryExecution().executedPlan().toString()
