@@ -54,8 +54,14 @@ def header_check(landed_files: DataFrame, file_lines: DataFrame) -> DataFrame:
     headers = lines.where(F.col("line_no") == 0).select("file_id", F.col("text").alias("header"))
     names = F.transform(F.split(F.col("header"), ",", -1), lambda n: F.lower(F.trim(n)))
     ok = F.coalesce(names == F.array(*[F.lit(n) for n in EXPECTED_HEADER]), F.lit(False))
-    repeats = (lines.where(F.col("line_no") > 0).select("file_id", "text")
-               .join(headers.withColumnRenamed("header", "text"), ["file_id", "text"])
+    # Match data lines to their file's header on a 64-bit hash (the shuffle
+    # carries no line text), then confirm the few matches on the full text.
+    data = lines.where(F.col("line_no") > 0)
+    hashed = data.select("file_id", "line_no", F.xxhash64("text").alias("_h"))
+    header_h = headers.select("file_id", F.xxhash64("header").alias("_h"))
+    candidates = hashed.join(header_h, ["file_id", "_h"]).select("file_id", "line_no")
+    repeats = (data.join(candidates, ["file_id", "line_no"], "left_semi")
+               .join(headers, "file_id").where(F.col("text") == F.col("header"))
                .groupBy("file_id").agg(F.count("*").alias("n_repeated_headers")))
     return (files.join(headers, "file_id", "left").join(repeats, "file_id", "left")
             .select("file_id", "header", ok.alias("header_ok"),
@@ -94,8 +100,11 @@ def replayed_files(landed_files: DataFrame, file_lines: DataFrame) -> DataFrame:
     pairs = (fp.join(firsts, group)
              .where(F.col("process_id") > F.col("first.process_id"))
              .select("file_id", F.col("first.file_id").alias("original_file_id"), "spec_id", "n"))
-    orig_lines = lines.select(F.col("file_id").alias("original_file_id"), "line_no",
-                              F.col("text").alias("orig_text"))
+    # Only lines of files that are the original of some candidate are read
+    # on that side, not the whole zone.
+    originals = pairs.select(F.col("original_file_id").alias("file_id")).distinct()
+    orig_lines = lines.join(originals, "file_id", "left_semi").select(
+        F.col("file_id").alias("original_file_id"), "line_no", F.col("text").alias("orig_text"))
     matched = (lines.join(pairs.select("file_id", "original_file_id"), "file_id")
                .join(orig_lines, ["original_file_id", "line_no"])
                .where(F.col("text") == F.col("orig_text"))
