@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.columns import with_columns_once
 from ledgerloom.session import work_folder
+from ledgerloom.sources.landing import spread_for_cpu
 from ledgerloom.sources.tables import read_table
 
 # Labels of the few-shot prompt layout.
@@ -90,7 +91,8 @@ def batch_generate(requests: DataFrame, model_factory: Callable[[], TextModel],
 
     ``model_factory`` is called once per partition on the executors.
     ``max_parallel`` bounds the number of concurrent partitions (and so of
-    concurrent model clients).
+    concurrent model clients); without it, a small request table is spread
+    over the cores so the calls still run in parallel.
     """
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = model_factory()
@@ -103,8 +105,7 @@ def batch_generate(requests: DataFrame, model_factory: Callable[[], TextModel],
             })
 
     src = requests.select("prompt_id", "body")
-    if max_parallel:
-        src = src.repartition(max_parallel, "prompt_id")
+    src = src.repartition(max_parallel, "prompt_id") if max_parallel else spread_for_cpu(src)
     return src.mapInPandas(call, RESPONSE_SCHEMA)
 
 
