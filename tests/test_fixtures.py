@@ -208,3 +208,13 @@ def test_runs_cancelled_mid_flight_converge(spark):
     assert rows(resumed, *straight.columns) == rows(straight, *straight.columns)
     raw = V.read_raw(spark, tables)
     assert raw.count() == 20 and raw.groupBy("process_id").count().count() == 10
+
+
+def test_change_log_chunks_agree(spark):
+    lines = [f"{i % 3},v{(i // 2) % 3},,,1.00,," for i in range(40)]
+    z = zone(spark, [(1, 1, 10, lines), (2, 1, 20, lines[::-1])], [spec(1, "t1")])
+    hashed = V.hashed_raw_rows(z)
+    cols = ["tenant_name", "id", "process_id", "line_no", "diff_hash", "version_no"]
+    whole = rows(vault_reports.change_log(hashed, chunk_lines=10**9), *cols)
+    assert rows(vault_reports.change_log(hashed, chunk_lines=3), *cols) == whole
+    assert rows(vault_reports.change_log(hashed, chunk_lines=1), *cols) == whole
