@@ -81,3 +81,20 @@ def test_bulk_csv_files_all_or_nothing(spark, tmp_path):
     assert [r["source_file"].endswith("bad.csv") for r in rejected.collect()] == [True]
     names = sorted(r["name"] for r in spark.read.parquet(table).collect())
     assert names == ["b", 'say "hi", ok']
+
+
+def test_text_reader_with_files_split_into_blocks(spark, tmp_path):
+    header = "customer_id,Frequency,recency,T,monetary_value"
+    body = [f"c{i},{i},1,2,3.00" for i in range(4000)]
+    for name in ("a.txt", "b.txt"):
+        (tmp_path / name).write_text("\n".join([header, *body, header]) + "\n", encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        out = read_text_skip_first_line(spark, str(tmp_path))
+        assert out.rdd.getNumPartitions() > 4
+        values = [r["value"] for r in out.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(values) == 2 * (len(body) + 1)
+    assert values.count(header) == 2
