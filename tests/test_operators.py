@@ -95,3 +95,21 @@ def test_history_scan_reads_only_key_columns(spark):
         assert sorted(c.split("#")[0] for c in read.split(",")) == [
             "diff_hash", "id_hash", "process_id", "tenant_name"]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_approximate_daily_distincts_within_five_percent(spark):
+    from ledgerloom.plans import classifier, generation_sql, tokens
+    folder = os.path.join(data_root(), "sf0.01")
+    got = {r["day"]: r["n_clients"] for r in
+           classifier.distinct_clients_daily_query(spark, folder).collect()}
+    exact = dict(_exact(folder, """SELECT (timezone('UTC', received_at))::DATE, count(DISTINCT client_id)
+                                   FROM prediction_requests GROUP BY 1"""))
+    assert set(got) == set(exact)
+    assert all(abs(got[d] - n) <= 0.05 * n for d, n in exact.items())
+    got_s = {(r["service"], r["day"]): r["n_subjects"] for r in
+             tokens.distinct_subjects_query(spark, folder).collect()}
+    exact_s = {(s, d): n for s, d, n in _exact(folder, "WITH " + generation_sql._DECODED_TOKENS_CTE + """
+        SELECT service, (timezone('UTC', logged_at))::DATE, count(DISTINCT sub) FROM decoded
+        WHERE sub IS NOT NULL GROUP BY 1, 2""")}
+    assert set(got_s) == set(exact_s)
+    assert all(abs(got_s[k] - n) <= 0.05 * n for k, n in exact_s.items())
