@@ -54,3 +54,11 @@ def table_to_lake_query(spark: SparkSession, folder: str) -> DataFrame:
     export_training_rows(spark, folder, lake, checkpoint)
     export_training_rows(spark, folder, lake, checkpoint)
     return read_lake_splits(spark, lake)
+
+
+# Expected result of exporting the training rows per split (DuckDB dialect).
+TABLE_TO_LAKE_SQL = """
+SELECT split, label, frequency, recency_days, tenure_days, monetary_value, avg_basket,
+       return_ratio, web_share, support_tickets, row_id
+FROM training_rows WHERE split IN ('train', 'validation')
+"""
