@@ -10,7 +10,6 @@ over 0.97, and a template has many windows.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,21 +57,42 @@ class Templates:
         self.window = window
         self.names: list[str] = []
         self.pairs: list[np.ndarray] = []
-        places: dict[int, set[tuple[int, int]]] = defaultdict(set)
+        sequences, places, size = [], [], 0
         for name, texts in sorted(notices.items()):
             for text in texts:
                 pairs = _pairs(split_words(pa.array([text]), ALPHANUMERIC, lower=True).keys())
                 if len(pairs) < window - 1:
                     raise ValueError(f"a notice of {name} has fewer than {window} words")
                 for keys in _bands(pairs, window):
-                    for at, key in enumerate(keys.tolist()):
-                        places[key].add((len(self.names), at))
+                    places += zip(keys.tolist(), range(size, size + len(keys)), strict=True)
                 self.names.append(name)
                 self.pairs.append(np.unique(pairs))
-        self.places = dict(places)
-        self.first_bits = np.zeros(1 << 20, bool)
-        self.first_bits[np.array(list(places), np.uint64) >> np.uint64(44)] = True
-        self.lengths = [len(p) + 1 for p in self.pairs]
+                sequences.append(pairs)
+                size += len(pairs)
+        self.sequence = np.concatenate(sequences)
+        self.begins = np.cumsum([0, *map(len, sequences)])
+        self.lengths = np.diff(self.begins) + 1
+        keys, at = zip(*sorted(set(places)), strict=True)
+        self.keys, self.places = np.array(keys, np.uint64), np.array(at, np.int64)
+
+    def _candidates(self, pairs: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+        """Templates, and where in the texts each would begin."""
+        found = []
+        for band in _bands(pairs, self.window):
+            low = np.searchsorted(self.keys, band)
+            at = np.flatnonzero(self.keys[np.minimum(low, len(self.keys) - 1)] == band)
+            at = at[at + self.window <= ends[at]]
+            counts = np.searchsorted(self.keys, band[at], "right") - low[at]
+            entry = np.repeat(low[at] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            found.append(np.stack([np.repeat(at, counts), self.places[entry]]))
+        at, place = np.concatenate(found, axis=1)
+        # A notice with MIN_CONTAINMENT of its pairs has a window with at least this part of its own.
+        steps = range(self.window - 1)
+        shared = sum((pairs[at + i] == self.sequence[place + i]).astype(int) for i in steps)
+        near = shared >= int(MIN_CONTAINMENT * len(steps))
+        at, place = at[near], place[near]
+        template = np.searchsorted(self.begins, place, "right") - 1
+        return sorted({*zip(template.tolist(), (at - place + self.begins[template]).tolist(), strict=True)})
 
     def scan(self, keys: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, str, float]]:
         """Notices in a run of texts: first word, word after, licence, share of it found.
@@ -83,19 +103,14 @@ class Templates:
         if len(keys) < self.window:
             return []
         pairs = _pairs(keys)
-        candidates: set[tuple[int, int]] = set()
-        for band in _bands(pairs, self.window):
-            for at in np.flatnonzero(self.first_bits[band >> np.uint64(44)]).tolist():
-                if at + self.window <= ends[at]:
-                    candidates.update((template, at - place) for template, place in self.places.get(int(band[at]), ()))
         found = []
-        for template, begin in candidates:
+        for template, begin in self._candidates(pairs, ends):
             anchor = max(begin, 0)
             own = ends[min(anchor, len(ends) - 1)]
             a, b = anchor, min(begin + self.lengths[template], own)
             share = np.isin(self.pairs[template], pairs[a : max(a, b - 1)]).mean()
             if share >= MIN_CONTAINMENT:
-                found.append((-share, -self.lengths[template], self.names[template], a, int(b)))
+                found.append((-share, -int(self.lengths[template]), self.names[template], a, int(b)))
         kept: list[tuple[int, int, str, float]] = []
         for share, _, name, a, b in sorted(found):
             if all(b <= x or a >= y for x, y, _, _ in kept):
