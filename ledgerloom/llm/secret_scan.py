@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.expressions import bind, words_of
+from ledgerloom.session import work_folder
 
 #: A key-like run of characters.
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}={0,2}"
@@ -74,8 +75,10 @@ def train(labelled: DataFrame, max_rows: int = MAX_LABELLED, seed: int = 7) -> S
     At most ``max_rows`` findings are used, picked by hash. The dictionary is
     the commonest words of four letters or more in those texts.
     """
-    rows = labelled.where("text is not null and is_secret is not null") \
-        .orderBy(F.xxhash64("text"), "text").limit(max_rows)
+    folder = work_folder(labelled.sparkSession, "labelled-findings")
+    labelled.where("text is not null and is_secret is not null").select("text", "is_secret") \
+        .orderBy(F.xxhash64("text"), "text").limit(max_rows).write.parquet(folder)
+    rows = labelled.sparkSession.read.parquet(folder)
     words = rows.select(F.explode(words_of(F.lower("text"))).alias("w")).where(F.col("w").rlike("^[a-z]{4,12}$"))
     common = words.groupBy("w").count().orderBy(F.desc("count"), "w").limit(DICTIONARY_WORDS)
     dictionary = sorted((row["w"] for row in common.collect()), key=lambda w: (-len(w), w))
