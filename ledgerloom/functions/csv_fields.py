@@ -24,10 +24,10 @@ ACCOUNT_TYPES = {
     "status": "string",
 }
 
-# A comma is a separator when an even number of double quotes precede it.
-# Java regex has no unbounded look-behind, so the line is reversed and the
-# test becomes "an even number of quotes follow it".
-_COMMA_EVEN_QUOTES_AFTER = ',(?=(?:[^"]*"[^"]*")*[^"]*\\z)'
+# A field after its comma: plain text and quoted stretches, the last of which may
+# lack its closing quote. Possessive quantifiers never step back, so a field
+# with any number of quotes is read once and needs no stack.
+_FIELD = ',((?:[^",]++|"[^"]*+(?:"|\\z))*+)'
 
 _INTEGER = "^[+-]?[0-9]+\\z"
 _DECIMAL = "^[+-]?[0-9]+(\\.[0-9]+)?\\z"
@@ -46,8 +46,7 @@ def is_blank(text: Column) -> Column:
 
 def split_quoted(text: Column) -> Column:
     """Split on commas outside double quotes, keeping quotes in the pieces."""
-    pieces = F.split(F.reverse(text), _COMMA_EVEN_QUOTES_AFTER, -1)
-    return F.reverse(F.transform(pieces, lambda p: F.reverse(p)))
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:

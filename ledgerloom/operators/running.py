@@ -17,10 +17,10 @@ from ledgerloom.operators.broadcast import broadcast_if_small
 
 
 def _range_of(col: Column, cuts: Sequence[float]) -> Column:
-    expr = F.lit(len(cuts))
-    for i in range(len(cuts) - 1, -1, -1):
-        expr = F.when(col <= F.lit(cuts[i]), F.lit(i)).otherwise(expr)
-    return expr
+    """How many cuts lie below the value."""
+    if not cuts:
+        return F.lit(0)
+    return F.size(F.filter(F.lit(list(cuts)), lambda cut: cut < col))
 
 
 def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
