@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.json_text import allow_repeated_keys, parse_json_text
 from ledgerloom.operators.columns import with_columns_once
 from ledgerloom.session import work_folder
 from ledgerloom.sources.landing import spread_for_cpu
@@ -92,12 +93,21 @@ def batch_generate(requests: DataFrame, model_factory: Callable[[], TextModel],
     ``model_factory`` is called once per partition on the executors.
     ``max_parallel`` bounds the number of concurrent partitions (and so of
     concurrent model clients); without it, a small request table is spread
-    over the cores so the calls still run in parallel.
+    over the cores so the calls still run in parallel. A call that raises gives
+    status 500 and the error's text for its request.
+
+    Each action on the result calls the model again: write it before use.
     """
+    def answer(model: TextModel, body: str) -> tuple[int, str]:
+        try:
+            return model.generate(body)
+        except Exception as error:
+            return 500, f"{type(error).__name__}: {error}"
+
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = model_factory()
         for batch in batches:
-            out = [model.generate(b) for b in batch["body"]]
+            out = [answer(model, b) for b in batch["body"]]
             yield pd.DataFrame({
                 "prompt_id": batch["prompt_id"].astype("int64"),
                 "status": [int(s) for s, _ in out],
@@ -114,7 +124,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``results`` array whose first element has a string ``generated_text``
     gives that text; other 200s give NULL; other statuses keep the body.
     The body is parsed once per row."""
-    parsed = with_columns_once(responses, {"_v": F.try_parse_json(F.col("body"))})
+    allow_repeated_keys(responses.sparkSession)
+    parsed = with_columns_once(responses, {"_v": parse_json_text(F.col("body"))})
     v = F.col("_v")
     first = F.variant_get(v, "$.results[0].generated_text", "variant")
     is_text = F.coalesce(F.schema_of_variant(first) == F.lit("STRING"), F.lit(False))

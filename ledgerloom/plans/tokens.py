@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.json_text import allow_repeated_keys, parse_json_text
 from ledgerloom.functions import tokens as T
 from ledgerloom.operators.columns import with_columns_once
 from ledgerloom.plans.classifier import utc_day
@@ -29,12 +30,13 @@ def decode(log: DataFrame) -> DataFrame:
     Each costly step (split, base64 decode, JSON parse) is computed once per
     row and read by every claim.
     """
+    allow_repeated_keys(log.sparkSession)
     parts = with_columns_once(log, {"_parts": T.token_parts(F.col("token"))})
     texts = with_columns_once(parts, {
         "_h": T.base64url_text(F.get(F.col("_parts"), 0)),
         "_p": T.base64url_text(F.get(F.col("_parts"), 1))})
-    parsed = with_columns_once(texts, {"_hv": F.try_parse_json(F.col("_h")),
-                                       "_pv": F.try_parse_json(F.col("_p"))})
+    parsed = with_columns_once(texts, {"_hv": parse_json_text(F.col("_h")),
+                                       "_pv": parse_json_text(F.col("_p"))})
     reason = T.malformed_reason(F.col("token"), F.col("_parts"), F.col("_hv"), F.col("_pv"))
     flagged = with_columns_once(parsed, {"malformed_reason": reason})
     well = F.col("malformed_reason").isNull()
@@ -51,7 +53,7 @@ def decode(log: DataFrame) -> DataFrame:
 
 def with_expiry(decoded: DataFrame) -> DataFrame:
     """Add seconds_left (exp minus the use time, whole epoch seconds) and due."""
-    left = F.col("exp") - F.unix_seconds("logged_at")
+    left = F.try_subtract("exp", F.unix_seconds("logged_at"))
     return decoded.withColumn("seconds_left", left).withColumn(
         "due", F.coalesce(F.col("seconds_left") <= F.lit(RENEWAL_MARGIN_S), F.lit(True)))
 
@@ -84,7 +86,7 @@ def lifetimes(decoded: DataFrame) -> DataFrame:
     """Per service: issued lifetimes (exp - iat) of distinct well-formed tokens."""
     tokens = (decoded.where(F.col("well_formed") & F.col("iat").isNotNull()
                             & F.col("exp").isNotNull())
-              .select("service", "token", (F.col("exp") - F.col("iat")).alias("life"))
+              .select("service", "token", F.try_subtract("exp", "iat").alias("life"))
               .dropDuplicates(["service", "token"]))
     return tokens.groupBy("service").agg(
         F.count("*").alias("n_tokens"),
