@@ -201,9 +201,10 @@ def summary_duplicates_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def bulk_copy_query(spark: SparkSession, folder: str) -> DataFrame:
     """Bulk-load every headerless account file; the final accounts table."""
-    path = os.path.join(work_folder(spark, "bulk"), "accounts")
+    run = work_folder(spark, "bulk")
+    path = os.path.join(run, "accounts")
     spark.createDataFrame([], _business_schema()).write.parquet(path)
-    bulk_copy(*_lf(spark, folder), path)
+    bulk_copy(*_lf(spark, folder), path).write.parquet(os.path.join(run, "rejected_files"))
     return spark.read.parquet(path)
 
 

@@ -15,6 +15,7 @@ from ledgerloom.functions import csv_fields as C
 from ledgerloom.operators.broadcast import broadcast_checked
 from ledgerloom.plans import vault as V
 from ledgerloom.sources.landing import (
+    SUMMARY_TXT,
     ACCOUNT_CSV, files_of_kind, landed_lines, parse_account_lines,
 )
 from ledgerloom.sources.tables import read_table
@@ -128,7 +129,7 @@ def late_files(landed_files: DataFrame, max_lag_s: int = 86_400) -> DataFrame:
     """
     lf = landed_files.select(
         "file_id", "kind", "process_id",
-        F.coalesce(F.col("spec_id").cast("string"), F.concat(F.lit("kind:"), F.col("kind")))
+        F.when(F.col("kind") == SUMMARY_TXT, F.col("kind")).otherwise(F.col("spec_id").cast("string"))
         .alias("grp"),
         F.unix_micros("extracted_at").alias("ext"), F.unix_micros("landed_at").alias("landed"))
     lag = F.floor((F.col("landed") - F.col("ext")) / F.lit(1_000_000)).cast("bigint")

@@ -422,6 +422,8 @@ def load_core_query(spark: SparkSession, folder: str, file_id: int | None = None
             "process_id").first()["process_id"]
     tables = _fresh_tables(spark, "vault-core")
     run_landing_zone(spark, zone, tables, up_to_process_id=pid)
+    # Raw rows, core rows before the insert and inserted rows, kept beside the tables.
+    load_counts(spark, zone, tables).write.parquet(os.path.join(tables.root, "load_counts"))
     return read_core(spark, tables).where(F.col("process_id") == F.lit(pid))
 
 
@@ -487,7 +489,9 @@ def run_stopped_after(spark: SparkSession, zone: LandingZone, tables: VaultTable
     try:
         run_landing_zone(spark, zone, tables, **kwargs)
         return False
-    except Exception:
+    except Exception as error:
+        if "cancel" not in str(error).lower():
+            raise
         return True
     finally:
         finished.set()

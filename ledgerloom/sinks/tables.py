@@ -15,12 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def table_schema(spark: SparkSession, path: str) -> StructType | None:
-    """Schema of the Parquet table at ``path``, or None when there is none yet."""
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because there is no such path."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def table_schema(spark: SparkSession, path: str, kind: str = "parquet") -> StructType | None:
+    """Schema of the table at ``path``, or None when there is none yet."""
     try:
-        return spark.read.parquet(path).schema
-    except AnalysisException:
-        return None
+        return spark.read.format(kind).load(path).schema
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise
 
 
 def align_to_table(df: DataFrame, schema: StructType | None,
@@ -79,7 +86,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """The table at ``path`` read with a known schema; empty when absent."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
