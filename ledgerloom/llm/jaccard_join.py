@@ -23,12 +23,15 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import connected
 from ledgerloom.llm.words import NOT_SPACE, mixed, slices, split_words
+from ledgerloom.operators.broadcast import broadcast_checked
 from ledgerloom.session import work_folder
 from ledgerloom.sources.tables import read_table
 
 BLOCK_ROWS = 1000
 BLOCK_COLUMNS = 4096
 LEVEL_GROWTH = 1.5
+#: Tables of ids up to this many rows (some 50 MB) are broadcast, larger ones shuffled.
+BROADCAST_ROWS = 1_000_000
 #: Sets cut into few groups are cut twice, in case the group they agree on is empty.
 FEW_GROUPS = 8
 
@@ -189,8 +192,11 @@ def jaccard_components(spark: SparkSession, docs: DataFrame, words: int = 5, per
         .agg(F.min("doc_id").alias("doc_id")).write.parquet(classes)
     classes = spark.read.parquet(classes)
 
-    keys = sets.where(F.size("keys") > 0).select("doc_id", "keys") \
-        .join(classes.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
+    first = classes.withColumnRenamed("doc_id", "first")
+    copies = sets.select("doc_id", *same).join(first, [*same]).where("doc_id != first").select("doc_id")
+    keys = sets.where("size(keys) > 0 and doc_id is not null").select("doc_id", "keys") \
+        .join(broadcast_checked(copies, BROADCAST_ROWS), "doc_id", "left_anti") \
+        .select("doc_id", F.explode("keys").alias("key"))
     hub = F.min("doc_id").over(Window.partitionBy("key"))
     near = keys.select(F.col("doc_id").alias("a"), hub.alias("b")).where("a != b").distinct()
     clusters = connected(spark, near)
@@ -204,7 +210,9 @@ def jaccard_components(spark: SparkSession, docs: DataFrame, words: int = 5, per
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
             F.least("block", other).alias("block_a"), F.greatest("block", other).alias("block_b"),
             (F.col("block") > other).cast("int").alias("side")))).alias("p")).select("doc_id", "cluster", "p.*")
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(products, "doc_id")
+    # While few documents are candidates, the others' texts need not be shuffled.
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text") \
+        .join(broadcast_checked(products, BROADCAST_ROWS), "doc_id")
     roots = connected(spark, _multiply(texts, words, percent))
 
     named = classes.join(roots, classes["doc_id"] == roots["node"], "left").select(
