@@ -27,8 +27,13 @@ from ledgerloom.operators.broadcast import broadcast_checked
 from ledgerloom.session import work_folder
 from ledgerloom.sources.tables import read_table
 
+#: Sets that one side of a task's product has at most.
+TASK_ROWS = 16_000
 BLOCK_ROWS = 1000
 BLOCK_COLUMNS = 4096
+#: A column with more pairs of rows than this is multiplied as part of a dense matrix.
+DENSE_PAIRS = 10_000
+PAIRS_AT_ONCE = 2_000_000
 LEVEL_GROWTH = 1.5
 #: Tables of ids up to this many rows (some 50 MB) are broadcast, larger ones shuffled.
 BROADCAST_ROWS = 1_000_000
@@ -102,8 +107,11 @@ def _fingerprints(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Overlap counts of two blocks of sets: their incidence matrices multiplied,
-    a group of columns at a time. Columns found in one row only are left out."""
+    """Overlap counts of two blocks of sets: the product of their incidence matrices.
+
+    Columns with few rows add up pair by pair, the others as dense matrices, a
+    group of columns at a time. Columns found in one row only are left out.
+    """
     every = [*left, *right]
     grams = np.concatenate(every)
     rows = np.repeat(np.arange(len(every)), [len(x) for x in every])
@@ -115,12 +123,33 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     shared = np.bincount(column)[column] > 1
     rows, column = rows[shared], column[shared]
     column = np.unique(column, return_inverse=True)[1]
-    counts = np.zeros((len(left), len(right)), np.float32)
-    for at in range(0, int(column[-1]) + 1 if len(column) else 0, BLOCK_COLUMNS):
+    n, size = len(left), int(column[-1]) + 1 if len(column) else 0
+    in_left = np.bincount(column[rows < n], minlength=size)
+    in_right = np.bincount(column[rows >= n], minlength=size)
+    dense = in_left * in_right > DENSE_PAIRS
+    counts = np.zeros(n * len(right), np.int64)
+
+    # Rows come in order within a column, so those of the right block follow those of the left.
+    entry = np.flatnonzero((rows < n) & ~dense[column])
+    partners = in_right[column[entry]]
+    first = (np.cumsum(in_left + in_right) - in_right)[column[entry]]
+    done = np.concatenate([[0], np.cumsum(partners)])
+    at = 0
+    while at < len(entry):
+        to = max(at + 1, int(np.searchsorted(done, done[at] + PAIRS_AT_ONCE, "right")) - 1)
+        own = partners[at:to]
+        other = np.repeat(first[at:to] - done[at:to], own) + np.arange(done[at], done[to])
+        counts += np.bincount(np.repeat(rows[entry[at:to]], own) * len(right) + rows[other] - n, minlength=len(counts))
+        at = to
+
+    counts = counts.reshape(n, len(right))
+    heavy = dense[column]
+    rows, column = rows[heavy], (np.cumsum(dense) - 1)[column[heavy]]
+    for at in range(0, int(dense.sum()), BLOCK_COLUMNS):
         a, b = np.searchsorted(column, [at, at + BLOCK_COLUMNS])
         incidence = np.zeros((len(every), BLOCK_COLUMNS), np.float32)
         incidence[rows[a:b], column[a:b] - at] = 1
-        counts += incidence[: len(left)] @ incidence[len(left) :].T
+        counts += (incidence[:n] @ incidence[n:].T).astype(np.int64)
     return counts
 
 
@@ -139,9 +168,9 @@ def _block_links(ids: list[int], sets: list[np.ndarray], side: list[int], percen
     links = []
     sizes = np.array([len(x) for x in sets])
     for i in range(0, len(first), BLOCK_ROWS):
-        for j in range(0, len(second), BLOCK_ROWS):
+        for j in range(i if second is first else 0, len(second), BLOCK_ROWS):
             rows, columns = first[i : i + BLOCK_ROWS], second[j : j + BLOCK_ROWS]
-            overlap = _overlaps([sets[k] for k in rows], [sets[k] for k in columns]).astype(np.int64)
+            overlap = _overlaps([sets[k] for k in rows], [sets[k] for k in columns])
             union = sizes[rows][:, None] + sizes[columns][None, :] - overlap
             for a, b in zip(*np.nonzero(100 * overlap >= percent * union), strict=True):
                 x, y = root(rows[a]), root(columns[b])
@@ -204,7 +233,7 @@ def jaccard_components(spark: SparkSession, docs: DataFrame, words: int = 5, per
     members = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
     placed = members.join(members.groupBy("root").agg(F.count("*").alias("size")), "root").select(
         F.col("node").alias("doc_id"), F.col("root").alias("cluster"),
-        F.ceil(F.col("size") / BLOCK_ROWS).cast("int").alias("blocks")) \
+        F.ceil(F.col("size") / TASK_ROWS).cast("int").alias("blocks")) \
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     products = placed.select("doc_id", "cluster", F.explode(F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(

@@ -71,12 +71,21 @@ def test_jaccard_components_against_all_pairs(spark, odd_texts, words, percent):
 
 
 def test_a_cluster_larger_than_a_block_is_multiplied_in_full(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(jaccard_join, "TASK_ROWS", 4)
     texts = table(spark, [prose(60, 4) + f" w{i}" for i in range(25)])
     found = jaccard_join.jaccard_components(spark, texts, 3, 90)
     assert {r.component_id for r in found.collect()} == {0}
 
 
+@pytest.mark.parametrize("dense_pairs", [0, 3, 10_000])
+def test_overlap_counts_by_pairs_and_by_matrices(monkeypatch, dense_pairs):
+    monkeypatch.setattr(jaccard_join, "DENSE_PAIRS", dense_pairs)
+    monkeypatch.setattr(jaccard_join, "PAIRS_AT_ONCE", 5)
+    sets = [np.unique(np.array(random.choices(range(30), k=k), np.uint64)) for k in range(1, 16)]
+    counts = jaccard_join._overlaps(sets[:7], sets[7:])
+    assert counts.tolist() == [[len(np.intersect1d(a, b)) for b in sets[7:]] for a in sets[:7]]
+
+
 def test_repeats_against_every_window(spark, odd_texts):
     first, expected = {}, collections.Counter()
     split = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in odd_texts]
