@@ -28,7 +28,7 @@ from ledgerloom.session import work_folder
 from ledgerloom.sources.tables import read_table
 
 #: Sets that one side of a task's product has at most.
-TASK_ROWS = 16_000
+TASK_ROWS = 4_000
 BLOCK_ROWS = 1000
 BLOCK_COLUMNS = 4096
 #: A column with more pairs of rows than this is multiplied as part of a dense matrix.
