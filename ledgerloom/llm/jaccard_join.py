@@ -3,17 +3,21 @@
 The join is a sparse product of the document by n-gram incidence matrix with
 itself, taken in blocks. Two sets of at most ``u`` n-grams with similarity ``t``
 differ in at most ``2u(1-t)/(1+t)`` n-grams. Columns are therefore cut into one
-group more than that, by n-gram hash: such a pair agrees on a whole group, so
-only rows that share a group's sum are multiplied. Rows that may be linked form
-candidate clusters; each cluster's block product accumulates overlap counts, and
-pairs below the bound that follows from their sizes are discarded.
+group more than that, by n-gram hash: such a pair agrees on a whole group, and
+with many groups on about a third of them. Only rows that share that many groups
+with others are multiplied, so a passage found in many documents does not make
+them candidates. Rows that may be linked form candidate clusters; each cluster's
+block product accumulates overlap counts, and pairs below the bound that follows
+from their sizes are discarded.
 
 Equal sets are multiplied once. Links are returned as components.
 """
 
 from __future__ import annotations
 
+import bisect
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +39,10 @@ BLOCK_COLUMNS = 4096
 DENSE_PAIRS = 10_000
 PAIRS_AT_ONCE = 2_000_000
 LEVEL_GROWTH = 1.5
+#: The last bits of a group key hold its size level.
+LEVEL_BITS = 6
+#: Every pass removes rows that share too little with the rows the pass before left.
+PASSES = 3
 #: Tables of ids up to this many rows (some 50 MB) are broadcast, larger ones shuffled.
 BROADCAST_ROWS = 1_000_000
 #: Sets cut into few groups are cut twice, in case the group they agree on is empty.
@@ -57,22 +65,43 @@ def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield keys[:0]
 
 
-def _levels(size: int, percent: int) -> list[tuple[int, int]]:
-    """The size levels a set takes part in, with the number of column groups of each."""
-    level, upper = 0, 2
-    while size >= upper:
-        level, upper = level + 1, max(upper + 1, int(upper * LEVEL_GROWTH))
-    after = max(upper + 1, int(upper * LEVEL_GROWTH))
-    bounds = [(level, upper - 1)]
-    if 100 * size >= percent * upper:
-        bounds.append((level + 1, after - 1))
-    return [(at, 2 * most * (100 - percent) // (100 + percent) + 1) for at, most in bounds]
+def _upper_sizes() -> list[int]:
+    """The set size at which each level ends."""
+    sizes = [2]
+    while len(sizes) < 1 << LEVEL_BITS:
+        sizes.append(max(sizes[-1] + 1, int(sizes[-1] * LEVEL_GROWTH)))
+    return sizes
+
+
+UPPER_SIZES = _upper_sizes()
+
+
+def _groups(level: int, percent: int) -> int:
+    """Column groups of a level: one more than the n-grams in which linked sets may differ."""
+    return 2 * (UPPER_SIZES[level] - 1) * (100 - percent) // (100 + percent) + 1
+
+
+def _levels(size: int, percent: int) -> list[int]:
+    """The size levels a set takes part in: its own, and the next if it may have partners there."""
+    level = bisect.bisect_right(UPPER_SIZES, size)
+    return [level, level + 1] if 100 * size >= percent * UPPER_SIZES[level] else [level]
+
+
+def _least_shared(groups: int) -> int:
+    """Groups that two linked sets agree on, but for a chance of about 1e-9.
+
+    At most ``groups - 1`` n-grams differ. Thrown into the groups, they leave a
+    share of 1/e untouched, with a standard deviation of 0.31 times the root of
+    ``groups``; six of those are allowed for, and a tenth for groups without n-grams.
+    """
+    return max(1, math.floor(0.9 * groups / math.e - 6 * 0.32 * math.sqrt(groups)))
 
 
 def _group_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """A key for each column group of the set: its level, place and n-grams."""
     out = []
-    for level, groups in _levels(len(grams), percent):
+    for level in _levels(len(grams), percent):
+        groups = _groups(level, percent)
         if groups == 1:
             continue  # only equal sets are within the bound, and those are joined already
         for family in range(2 if groups <= FEW_GROUPS else 1):
@@ -80,8 +109,8 @@ def _group_keys(grams: np.ndarray, percent: int) -> np.ndarray:
             place = ((ordered >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
             first = np.flatnonzero(np.diff(place, prepend=np.uint64(groups)))
             total = np.add.reduceat(mixed(ordered), first)
-            label = mixed(place[first] + np.uint64((2 * level + family) << 32))
-            out.append(mixed(total ^ label))
+            label = mixed(place[first] + np.uint64(family << 32))
+            out.append(mixed(total ^ label) << np.uint64(LEVEL_BITS) | np.uint64(level))
     return np.concatenate(out) if out else grams[:0]
 
 
@@ -106,6 +135,20 @@ def _fingerprints(docs: DataFrame, words: int, percent: int) -> DataFrame:
         run, "doc_id bigint, n_shingles bigint, high bigint, low bigint, keys array<bigint>")
 
 
+def _candidates(spark: SparkSession, keys: DataFrame, percent: int) -> DataFrame:
+    """The group keys (``doc_id``, ``key``) of rows that share enough of them to be linked with another row."""
+    level = F.col("key").bitwiseAND((1 << LEVEL_BITS) - 1).cast("int")
+    least = F.lit([_least_shared(_groups(i, percent)) for i in range(1 << LEVEL_BITS)])
+    for _ in range(PASSES):
+        folder = work_folder(spark, "shared-groups")
+        keys.withColumn("rows", F.count("*").over(Window.partitionBy("key"))).where("rows > 1") \
+            .withColumn("level", level) \
+            .withColumn("shared", F.count("*").over(Window.partitionBy("doc_id", "level"))) \
+            .where(F.col("shared") >= F.get(least, F.col("level"))).select("doc_id", "key").write.parquet(folder)
+        keys = spark.read.parquet(folder)
+    return keys
+
+
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Overlap counts of two blocks of sets: the product of their incidence matrices.
 
@@ -227,7 +270,7 @@ def jaccard_components(spark: SparkSession, docs: DataFrame, words: int = 5, per
         .join(broadcast_checked(copies, BROADCAST_ROWS), "doc_id", "left_anti") \
         .select("doc_id", F.explode("keys").alias("key"))
     hub = F.min("doc_id").over(Window.partitionBy("key"))
-    near = keys.select(F.col("doc_id").alias("a"), hub.alias("b")).where("a != b").distinct()
+    near = _candidates(spark, keys, percent).select(F.col("doc_id").alias("a"), hub.alias("b")).where("a != b").distinct()
     clusters = connected(spark, near)
 
     members = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
