@@ -179,7 +179,7 @@ def extract_text(pages: DataFrame, key: str = "page_id", html: str = "html") ->
     empty pages, and pages without text, give "" and 0.
     """
     kept = [name for name in pages.columns if name not in (html, "text", "n_chars")]
-    schema = pages.select(*[f"`{name}`" for name in kept]).schema.add("text", "string").add("n_chars", "bigint")
+    schema = pages.select(*[f"`{name}`" for name in kept]).schema.add("text", "string").add("n_chars", "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

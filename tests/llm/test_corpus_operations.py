@@ -47,6 +47,20 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert connected(spark, spark.createDataFrame([], "a bigint, b bigint")).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_the_groups_asked_for(percent):
+    random = np.random.default_rng(7)
+    for size in (40, 300, 2_000):
+        differing = size * (100 - percent) // (100 + percent)  # on each side, right at the bound
+        for _ in range(50):
+            grams = random.integers(0, 1 << 64, size + differing, dtype=np.uint64)
+            keys = [jaccard_join._group_keys(np.sort(part), percent) for part in (grams[:size], grams[differing:])]
+            shared = np.intersect1d(*keys)
+            levels = np.bincount((shared & np.uint64((1 << jaccard_join.LEVEL_BITS) - 1)).astype(int))
+            assert any(count >= jaccard_join._least_shared(jaccard_join._groups(level, percent))
+                       for level, count in enumerate(levels) if count)
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
 def test_jaccard_components_against_all_pairs(spark, odd_texts, words, percent):
     texts = list(odd_texts)
@@ -179,6 +193,15 @@ def test_main_text_without_the_rest():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "just text")] == ["", "", "", "just text"]
 
 
+def test_page_table_keeps_rows_and_columns(spark):
+    pages = spark.createDataFrame(
+        [(1, "u", "<p>one  two</p>", "old"), (1, "u", "<p>one  two</p>", "old"), (None, None, None, None)],
+        "page_id bigint, url string, html string, text string")
+    found = html_text.extract_text(pages)
+    assert found.dtypes == [("page_id", "bigint"), ("url", "string"), ("text", "string"), ("n_chars", "bigint")]
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, "u", "one two", 7)] * 2 + [(None, None, "", 0)]
+
+
 def test_quality_counts_and_rules(spark, odd_texts):
     good = [prose(80, i) for i in range(200)]
     bad = [" ".join(f"{w}***" for w in prose(80, i + 500).split()) for i in range(100)]
