@@ -3,7 +3,8 @@
 Every window of ``words`` words that also starts in a document with a smaller id
 is repeated, and the words it covers go. Windows travel as packed arrays dealt
 out by key, one for each key and run of documents, so a window that half the
-corpus shares costs one entry a run.
+corpus shares costs one entry a run. What a bucket finds goes back packed as
+well, one row for each group of texts that it concerns.
 
 Repeats are then measured level by level: only windows repeated at one length
 are extended, to twice that length, by joining two neighbours that follow each
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,31 +31,44 @@ WINDOW_WORDS = 13
 RUN_WINDOWS = 1_000_000
 #: Text whose windows meet in one task.
 BUCKET_BYTES = 12 << 20
+#: Text that is trimmed together with what was found for it.
+GROUP_BYTES = 2 << 20
 KEY_BYTES = 7
 
-PACKED = pa.schema([
-    ("bucket", pa.int32()), ("doc_id", pa.int64()), ("version", pa.int64()), ("keys", pa.binary()),
-    ("starts", pa.list_(pa.int32())), ("sources", pa.list_(pa.int64())), ("places", pa.list_(pa.int32())),
-    ("docs", pa.list_(pa.int64())), ("versions", pa.list_(pa.int64())), ("owners", pa.binary())])
-REPEATS = ("doc_id bigint, version bigint, starts array<int>, sources array<bigint>, places array<int>")
-
-
-def _grouped(doc: np.ndarray, version: np.ndarray, start: np.ndarray, source: np.ndarray,
-             place: np.ndarray) -> list[pa.Array]:
-    """Repeated windows as one row per document."""
-    order = np.lexsort((start, version, doc))
-    doc, version = doc[order], version[order]
+#: Repeated windows of a group of texts: ``counts`` windows for each of ``docs``, with their first earlier copy.
+REPEATS = pa.schema([
+    ("part", pa.int32()), ("docs", pa.list_(pa.int64())), ("versions", pa.list_(pa.int64())),
+    ("counts", pa.list_(pa.int32())), ("starts", pa.list_(pa.int32())), ("sources", pa.list_(pa.int64())),
+    ("places", pa.list_(pa.int32()))])
+#: The same where ``part`` is -1 less the group, or windows yet to be compared, where it is a bucket.
+PACKED = pa.schema([*REPEATS, ("keys", pa.binary()), ("owners", pa.binary())])
+
+TRIMMED = pa.schema([
+    ("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string()),
+    ("longest_repeat", pa.int64()), ("kept_text", pa.string())])
+
+
+def _grouped(doc: np.ndarray, version: np.ndarray, start: np.ndarray, source: np.ndarray, place: np.ndarray,
+             groups: int) -> tuple[np.ndarray, list[pa.Array]]:
+    """Repeated windows as one row for each group of texts: the groups, and the columns after ``part``."""
+    group = np.mod(doc ^ version, groups)
+    order = np.lexsort((start, version, doc, group))
+    group, doc, version = group[order], doc[order], version[order]
     fresh = np.ones(len(doc), bool)
     fresh[1:] = (doc[1:] != doc[:-1]) | (version[1:] != version[:-1])
     first = np.flatnonzero(fresh)
-    edges = pa.array(np.append(first, len(doc)), pa.int32())
-    return [pa.array(doc[first], pa.int64()), pa.array(version[first], pa.int64()),
-            *(pa.ListArray.from_arrays(edges, pa.array(values[order], kind)) for values, kind in (
-                (start, pa.int32()), (source, pa.int64()), (place, pa.int32())))]
+    ends = np.append(first, len(doc))
+    texts = np.append(np.flatnonzero(np.diff(group[first], prepend=-1)), len(first))
+    by_text, by_window = pa.array(texts, pa.int32()), pa.array(ends[texts], pa.int32())
+    return group[first][texts[:-1]], [
+        *(pa.ListArray.from_arrays(by_text, pa.array(values, kind)) for values, kind in (
+            (doc[first], pa.int64()), (version[first], pa.int64()), (np.diff(ends), pa.int32()))),
+        *(pa.ListArray.from_arrays(by_window, pa.array(values[order], kind)) for values, kind in (
+            (start, pa.int32()), (source, pa.int64()), (place, pa.int32())))]
 
 
 def _packed(docs: np.ndarray, versions: np.ndarray, keys: np.ndarray, owner: np.ndarray, start: np.ndarray,
-            buckets: int) -> Iterator[pa.RecordBatch]:
+            buckets: int, groups: int) -> Iterator[pa.RecordBatch]:
     """The windows of a run of documents: repeats within the run, and the first of each key by bucket."""
     order = np.argsort(keys, kind="stable")  # documents come by id, so the first of a key has the smallest
     fresh = np.ones(len(keys), bool)
@@ -62,11 +77,10 @@ def _packed(docs: np.ndarray, versions: np.ndarray, keys: np.ndarray, owner: np.
     again = docs[owner[order]] > docs[owner[leader]]
     own, source = order[again], leader[again]
     if len(own):
-        rows = _grouped(docs[owner[own]], versions[owner[own]], start[own], docs[owner[source]], start[source])
-        columns = dict(zip(("doc_id", "version", "starts", "sources", "places"), rows, strict=True))
-        yield pa.RecordBatch.from_arrays(
-            [columns.get(field.name, pa.nulls(len(rows[0]), field.type)) if field.name != "bucket"
-             else pa.array(np.full(len(rows[0]), -1), pa.int32()) for field in PACKED], schema=PACKED)
+        group, columns = _grouped(docs[owner[own]], versions[owner[own]], start[own], docs[owner[source]],
+                                  start[source], groups)
+        unused = pa.nulls(len(group), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(-1 - group, pa.int32()), *columns, unused, unused], schema=PACKED)
     sent = np.sort(order[fresh])
     bucket = ((keys[sent] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     by_bucket = np.argsort(bucket, kind="stable")
@@ -77,7 +91,7 @@ def _packed(docs: np.ndarray, versions: np.ndarray, keys: np.ndarray, owner: np.
         part = sent[a:b]
         used, owners = np.unique(owner[part], return_inverse=True)
         rows.append({
-            "bucket": int(bucket[a]), "docs": docs[used], "versions": versions[used],
+            "part": int(bucket[a]), "docs": docs[used], "versions": versions[used],
             "keys": np.ascontiguousarray(keys[part].view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].T).tobytes(),
             # Number and place of the document's window, byte by byte: most bytes repeat and compress.
             "owners": np.ascontiguousarray(
@@ -86,14 +100,14 @@ def _packed(docs: np.ndarray, versions: np.ndarray, keys: np.ndarray, owner: np.
         yield pa.RecordBatch.from_pylist(rows, PACKED)
 
 
-def _windows(docs: DataFrame, words: int, buckets: int) -> DataFrame:
+def _windows(docs: DataFrame, words: int, buckets: int, groups: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
         size = n = 0
 
         def flush() -> Iterator[pa.RecordBatch]:
             parts = [np.concatenate(column) for column in zip(*held, strict=True)]
-            yield from _packed(*_by_id(*parts), buckets)
+            yield from _packed(*_by_id(*parts), buckets, groups)
 
         for whole in batches:
             for batch in slices(whole, "text"):
@@ -125,7 +139,7 @@ def _by_id(docs: np.ndarray, versions: np.ndarray, keys: np.ndarray, owner: np.n
     return docs[order], versions[order], keys[by_doc], place[owner][by_doc], start[by_doc]
 
 
-def _first_elsewhere(table: pa.Table) -> pa.Table:
+def _first_elsewhere(table: pa.Table, groups: int) -> pa.Table:
     """Of one bucket's windows, those that a document with a smaller id has as well."""
     keys, doc, version, start = [], [], [], []
     for row in table.select(["keys", "owners", "docs", "versions"]).to_batches():
@@ -150,8 +164,14 @@ def _first_elsewhere(table: pa.Table) -> pa.Table:
     leader = order[fresh][np.cumsum(fresh) - 1] if len(order) else order
     again = doc[order] > doc[leader]
     own, source = order[again], leader[again]
-    return pa.Table.from_arrays(_grouped(doc[own], version[own], start[own], doc[source], start[source]),
-                                names=["doc_id", "version", "starts", "sources", "places"])
+    group, columns = _grouped(doc[own], version[own], start[own], doc[source], start[source], groups)
+    return pa.Table.from_arrays([pa.array(group, pa.int32()), *columns], schema=REPEATS)
+
+
+def _handed_on(table: pa.Table) -> pa.Table:
+    """Repeats found within runs, under their group's number."""
+    group = pc.subtract(pa.scalar(-1, pa.int32()), table["part"])
+    return table.select(REPEATS.names).set_column(0, "part", group)
 
 
 def _longest(start: np.ndarray, source: np.ndarray, place: np.ndarray, words: int) -> int:
@@ -169,38 +189,44 @@ def _longest(start: np.ndarray, source: np.ndarray, place: np.ndarray, words: in
         length *= 2
 
 
-def _trimmed(docs: DataFrame, words: int, with_text: bool) -> DataFrame:
-    """Take the repeated windows' words out of each text."""
+def _by_text(repeats: pa.Table) -> dict[tuple[int, int], tuple[np.ndarray, ...]]:
+    """Starts, sources and places of each text's repeated windows, in order of start."""
+    doc, version, counts, start, source, place = (
+        pc.list_flatten(repeats[name]).to_numpy() for name in REPEATS.names[1:])
+    doc, version = np.repeat(doc, counts), np.repeat(version, counts)
+    order = np.lexsort((start, version, doc))
+    doc, version = doc[order], version[order]
+    found = start[order].astype(np.int64), source[order], place[order]
+    edges = np.flatnonzero((np.diff(doc) != 0) | (np.diff(version) != 0)) + 1
+    edges = [0, *edges.tolist(), len(doc)] if len(doc) else []
+    return {(int(doc[a]), int(version[a])): tuple(values[a:b] for values in found)
+            for a, b in itertools.pairwise(edges)}
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole, "text"):
-                texts = split_words(batch.column("text"), NOT_SPACE)
-                keys = None
-                counts, removed, hashes, longest, kept_texts = [], [], [], [], []
-                for i, (text, start) in enumerate(zip(batch.column("text"), batch.column("starts"), strict=True)):
-                    kept = (text.as_py() or "").encode().split()
-                    counts.append(len(kept))
-                    longest.append(0)
-                    if start.is_valid:
-                        keys = texts.keys() if keys is None else keys
-                        own = keys[texts.first[i] : texts.first[i + 1]]
-                        start = start.values.to_numpy()
-                        order = np.argsort(start)
-                        longest[-1] = _longest(start[order].astype(np.int64), *(
-                            batch.column(name)[i].values.to_numpy()[order] for name in ("sources", "places")), words)
-                        kept = list(itertools.compress(kept, ~_covered(own, start, words)))
-                    removed.append(counts[-1] - len(kept))
-                    text = b" ".join(kept)
-                    hashes.append(hashlib.sha256(text).hexdigest())
-                    kept_texts.append(text.decode() if with_text else None)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
-                     pa.array(hashes, pa.string()), pa.array(longest, pa.int64()), pa.array(kept_texts, pa.string())],
-                    names=["doc_id", "n_words", "n_removed", "kept_sha256", "longest_repeat", "kept_text"])
-
-    return docs.mapInArrow(run, "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string,"
-                                " longest_repeat bigint, kept_text string")
+def _trimmed(docs: pa.Table, repeats: pa.Table, words: int, with_text: bool) -> pa.Table:
+    """Take the repeated windows' words out of each text of a group."""
+    found = _by_text(repeats)
+    rows = []
+    for whole in docs.to_batches():
+        for batch in slices(whole, "text"):
+            texts = split_words(batch.column("text"), NOT_SPACE)
+            keys = None
+            for i, (doc, version, text) in enumerate(zip(
+                    *(batch.column(name).to_pylist() for name in ("doc_id", "version", "text")), strict=True)):
+                kept = (text or "").encode().split()
+                count, longest = len(kept), 0
+                if (doc, version) in found:
+                    start, source, place = found[doc, version]
+                    keys = texts.keys() if keys is None else keys
+                    longest = _longest(start, source, place, words)
+                    own = keys[texts.first[i] : texts.first[i + 1]]
+                    kept = list(itertools.compress(kept, ~_covered(own, start, words)))
+                text = b" ".join(kept)
+                rows.append((doc, count, count - len(kept), hashlib.sha256(text).hexdigest(), longest,
+                             text.decode() if with_text else None))
+    columns = zip(*rows, strict=True) if rows else [()] * len(TRIMMED)
+    return pa.Table.from_arrays(
+        [pa.array(values, field.type) for values, field in zip(columns, TRIMMED, strict=True)], schema=TRIMMED)
 
 
 def _covered(keys: np.ndarray, start: np.ndarray, words: int) -> np.ndarray:
@@ -226,16 +252,16 @@ def remove_repeats(docs: DataFrame, words: int = WINDOW_WORDS, with_text: bool =
     """
     known = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("version"))
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    packed = _windows(known.where("doc_id is not null and text is not null"), words, 1 + size // BUCKET_BYTES)
-    columns = ("doc_id", "version", "starts", "sources", "places")
+    buckets, groups = 1 + size // BUCKET_BYTES, 1 + size // GROUP_BYTES
+    packed = _windows(known.where("doc_id is not null and text is not null"), words, buckets, groups)
     # Both kinds of rows pass through one exchange: repeats within a run are only handed on.
-    repeats = packed.withColumn("part", F.when(F.col("bucket") >= 0, F.col("bucket")).otherwise(
-        -1 - F.pmod(F.col("doc_id"), F.lit(1 + size // BUCKET_BYTES)).cast("int"))) \
-        .groupBy("part").applyInArrow(
-            lambda table: table.select(columns) if table["bucket"][0].as_py() < 0 else _first_elsewhere(table), REPEATS)
-    by_doc = repeats.groupBy("doc_id", "version").agg(
-        *[F.flatten(F.collect_list(name)).alias(name) for name in columns[2:]])
-    return _trimmed(known.join(by_doc, ["doc_id", "version"], "left"), words, with_text)
+    repeats = packed.groupBy("part").applyInArrow(
+        lambda table: _handed_on(table) if table["part"][0].as_py() < 0 else _first_elsewhere(table, groups),
+        from_arrow_schema(REPEATS))
+    mark = F.coalesce(F.col("doc_id").bitwiseXOR(F.col("version")), F.col("version"))
+    texts = known.withColumn("part", F.pmod(mark, F.lit(groups)).cast("int"))
+    return texts.groupBy("part").cogroup(repeats.groupBy("part")).applyInArrow(
+        lambda docs, found: _trimmed(docs, found, words, with_text), from_arrow_schema(TRIMMED))
 
 
 def repeated_passages_query(spark: SparkSession, folder: str) -> DataFrame:
