@@ -58,7 +58,7 @@ from ledgerloom.operators.change_detection import (
 )
 from ledgerloom.operators.running import running_totals
 from ledgerloom.session import work_folder
-from ledgerloom.sinks.tables import read_or_empty, write_csv_folders, write_partitions
+from ledgerloom.sinks.tables import is_missing, read_or_empty, write_csv_folders, write_partitions
 from ledgerloom.sources.landing import ACCOUNT_CSV, BULK_CSV, parse_account_lines, spread_for_cpu
 from ledgerloom.sources.tables import read_table
 
@@ -241,6 +241,17 @@ def quarantine_rows(parsed: DataFrame) -> DataFrame:
     return filter_null_key(parsed, "id")
 
 
+def write_quarantine(parsed: DataFrame, loads: DataFrame, path: str) -> None:
+    """Write the id-less rows, one CSV folder for each load, with or without such rows."""
+    folder = ["tenant_name", "process_id", "base_name"]
+    # The writer reads these few rows twice; the lines are parsed once.
+    rows = quarantine_rows(parsed).select(*folder, *QUARANTINE_SCHEMA.names).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_csv_folders(rows, path, folder, loads)
+    finally:
+        rows.unpersist()
+
+
 def hashed_raw_rows(zone: LandingZone, load_time: dt.datetime | None = None) -> DataFrame:
     """Every raw row the landing zone produces, with lineage and hashes:
     ``file_id, line_no`` + raw columns + hashes. Loads are independent of
@@ -310,10 +321,7 @@ def _load_pending(spark: SparkSession, zone: LandingZone, tables: VaultTables,
         write_partitions(raw_rows, tables.raw, PARTITIONS, RAW_SCHEMA)
         step("raw")
 
-        quarantine = quarantine_rows(parsed).select(
-            "tenant_name", "process_id", "base_name", *QUARANTINE_SCHEMA.names)
-        write_csv_folders(quarantine, tables.quarantine,
-                          ["tenant_name", "process_id", "base_name"])
+        write_quarantine(parsed, pending, tables.quarantine)
         step("quarantine")
 
         history = read_or_empty(spark, tables.core, CORE_SCHEMA).join(
@@ -354,7 +362,9 @@ def read_quarantine(spark: SparkSession, tables: VaultTables) -> DataFrame:
     try:
         return (spark.read.schema(schema).option("header", True).option("escape", '"')
                 .option("multiLine", True).csv(tables.quarantine))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -452,13 +462,11 @@ def unseen_versions_query(spark: SparkSession, folder: str,
 def quarantine_query(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every loadable file's id-less rows; the rows written."""
     zone = LandingZone.read(spark, folder)
-    parsed = parsed_load_lines(zone, account_loads(zone))
-    rows = quarantine_rows(parsed)
-    write_csv_folders(rows.select("tenant_name", "process_id", "base_name",
-                                  *QUARANTINE_SCHEMA.names),
-                      _fresh_tables(spark, "quarantine").quarantine,
-                      ["tenant_name", "process_id", "base_name"])
-    return rows.select(*QUARANTINE_SCHEMA.names)
+    loads = account_loads(zone)
+    tables = _fresh_tables(spark, "quarantine")
+    parsed = parsed_load_lines(zone, loads)
+    write_quarantine(parsed, loads, tables.quarantine)
+    return quarantine_rows(parsed).select(*QUARANTINE_SCHEMA.names)
 
 
 def load_counts_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -92,11 +93,23 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
-def write_csv_folders(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Headered CSV, one folder per partition value, replacing those folders."""
+def write_csv_folders(df: DataFrame, path: str, partition_by: Sequence[str],
+                      folders: DataFrame) -> None:
+    """Headered CSV, one folder for each row of ``folders``, replacing those folders.
+
+    ``folders`` has the partition columns; a folder without rows in ``df``
+    gets a file with the header alone, which also replaces an earlier run's rows.
+    """
     (df.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("header", True)
      .option("escape", '"')
      .partitionBy(*partition_by)
      .csv(path))
+    header = ",".join(name for name in df.columns if name not in partition_by)
+    empty = folders.select(*partition_by).distinct().join(
+        df.select(*partition_by).distinct(), list(partition_by), "left_anti")
+    (empty.select(F.lit(header).alias("value"), *partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by)
+     .text(path))

@@ -187,6 +187,20 @@ def test_quarantine_folders_per_tenant_process_and_file(spark):
                      "tenant_name=t2/process_id=20/base_name=f2.csv"]
 
 
+def test_quarantine_has_a_folder_for_every_load_and_no_old_rows(spark):
+    specs = [spec(1, "t1")]
+    bad = zone(spark, [(1, 1, 10, [",x,,,1.00,,"]), (2, 1, 20, ["2,b,,,1.00,,"]), (3, 1, 30, [])], specs)
+    tables = _run(spark, bad)
+    folders = sorted(root.rsplit("/", 1)[-1] for root, folders, _ in os.walk(tables.quarantine)
+                     if "base_name=" in root and not folders)
+    assert folders == ["base_name=f1.csv", "base_name=f2.csv", "base_name=f3.csv"]
+    assert rows(V.read_quarantine(spark, tables), "process_id", "name") == [(10, "x")]
+    mended = zone(spark, [(1, 1, 10, ["1,x,,,1.00,,"])], specs)
+    loads = V.account_loads(mended)
+    V.write_quarantine(V.parsed_load_lines(mended, loads), loads, tables.quarantine)
+    assert V.read_quarantine(spark, tables).count() == 0
+
+
 def test_run_reports_refused_files(spark):
     z = zone(spark, [(1, 1, 10, ["1,a,,,1.00,,"]), (2, 2, 20, ["2,b,,,1.00,,"])],
              [spec(1, "t1"), spec(2, " ")])
