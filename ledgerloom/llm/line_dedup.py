@@ -2,7 +2,9 @@
 
 For each site, the pages that contain a line are divided by the site's pages.
 Lines above a ratio are boilerplate there and are dropped from its texts; the
-same line stays on sites where it is rare.
+same line stays on sites where it is rare. Copies of one text, exact or near,
+count as one page, so an article is not taken for boilerplate because it was
+copied often.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.expressions import bind
+from ledgerloom.llm.jaccard_join import BROADCAST_ROWS, jaccard_components
+from ledgerloom.operators.broadcast import broadcast_checked
 from ledgerloom.session import work_folder
 from ledgerloom.sources.tables import read_table
 
@@ -23,34 +27,54 @@ def _digest(line: Column) -> Column:
     return F.unhex(F.md5(line))
 
 
-def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
-                      max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
+def _with_copy_group(docs: DataFrame, key: str, site: str, text: str) -> DataFrame:
+    """``site``, ``text`` and ``copies``, which is equal for texts that are copies of each other.
+
+    Near copies share a component; all other rows, also those without a key of
+    their own, are told apart by their text.
+    """
+    spark = docs.sparkSession
+    folder = work_folder(spark, "page-copies")
+    jaccard_components(spark, docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))) \
+        .where("component_id != doc_id").groupBy("doc_id").agg(F.min("component_id").alias("copies")) \
+        .write.parquet(folder)
+    later = spark.read.parquet(folder)
+    linked = later.unionByName(later.select(F.col("copies").alias("doc_id"), "copies").distinct())
+    return docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(site).alias("site"), F.col(text).alias("text")) \
+        .join(broadcast_checked(linked, BROADCAST_ROWS), "doc_id", "left") \
+        .select("site", "text", F.coalesce("copies", F.xxhash64("text")).alias("copies"))
+
+
+def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text", max_share: float = MAX_SHARE,
+                      min_pages: int = MIN_PAGES, key: str = "doc_id") -> DataFrame:
     """Per site, the digests of lines found on more than ``max_share`` of its pages.
 
-    A line counts once a page. Lines without a word never count. A site has at
-    most (mean lines per page) / ``max_share`` such lines, so its array is
+    A line counts once a page, and all copies of a text are one page, in the
+    line's count and in the site's. Lines without a word never count. A site has
+    at most (mean lines per page) / ``max_share`` such lines, so its array is
     small. ``min_pages`` is the least number of pages a line must be on.
     Pages without a site form one site.
     """
-    pages = docs.groupBy(F.col(site).alias("site")).agg(F.count("*").alias("pages"))
-    lines = docs.select(F.col(site).alias("site"), F.explode(F.array_distinct(
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))).alias("line"))
-    found = lines.groupBy("site", _digest(F.col("line")).alias("digest")).agg(F.count("*").alias("on_pages")) \
-        .where(F.col("on_pages") >= min_pages)
+    grouped = _with_copy_group(docs, key, site, text)
+    pages = grouped.select("site", "copies").distinct().groupBy("site").agg(F.count("*").alias("pages"))
+    lines = grouped.select("site", "copies", F.explode(F.array_distinct(
+        F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))).alias("line"))
+    found = lines.select("site", "copies", _digest(F.col("line")).alias("digest")).distinct() \
+        .groupBy("site", "digest").agg(F.count("*").alias("on_pages")).where(F.col("on_pages") >= min_pages)
     return found.join(pages, found["site"].eqNullSafe(pages["site"])) \
         .where(F.col("on_pages") > max_share * F.col("pages")) \
         .groupBy(found["site"]).agg(F.collect_list("digest").alias("digests"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, site: str = "source", text: str = "text",
-                     max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
+                     max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES, key: str = "doc_id") -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and ``n_lines_dropped``.
 
     All rows and columns stay; the other lines keep their order. A text made of
     boilerplate alone becomes empty; a null text stays null and drops nothing.
     """
     folder = work_folder(spark, "site-lines")
-    boilerplate_lines(docs, site, text, max_share, min_pages).write.parquet(folder)
+    boilerplate_lines(docs, site, text, max_share, min_pages, key).write.parquet(folder)
     common = spark.read.parquet(folder).select(F.col("site").alias("_site"), F.col("digests").alias("_digests"))
     size = common.agg(F.coalesce(F.sum(F.size("_digests")), F.lit(0))).first()[0]
     if size <= BROADCAST_LINES:

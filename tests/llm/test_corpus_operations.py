@@ -11,6 +11,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import (
     bpe, decontamination, html_text, jaccard_join, license_scan, line_dedup, quality_rules, secret_scan,
@@ -159,6 +160,16 @@ def test_lines_common_on_a_site_go(spark):
     assert found[99] == ("menu\nx", 0) and found[98] == (None, 0) and len(found) == 42
 
 
+def test_copies_of_an_article_are_one_page(spark):
+    article = [prose(12, i) for i in range(900, 915)]
+    near = ["\n".join([*article[:14], f"edited {i}"]) for i in range(15)]
+    texts = ["menu\n" + text for text in ["\n".join(article)] * 15 + near + [prose(40, i) for i in range(1000, 1070)]]
+    found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark, table(spark, texts)).collect()}
+    assert found == {i: text.removeprefix("menu\n") for i, text in enumerate(texts)}
+    same_id = table(spark, texts).withColumn("doc_id", F.lit(None).cast("bigint"))
+    assert line_dedup.drop_boilerplate(spark, same_id.where("key < 15 or key >= 30")).where("text = ''").count() == 0
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é WARC/1.1\r\n\r\n</p>" * 60
     pages = spark.createDataFrame(
