@@ -1,6 +1,7 @@
 """Secrets in texts: long opaque strings, sorted out by a random forest.
 
-Any run of 16 or more key-like characters is a candidate. A forest trained on
+Any run of 16 or more key-like characters is a candidate, also if a word has
+several, as ``NAME=key``, a link with a token or JSON without blanks. A forest trained on
 labelled findings removes the false ones (digests, paths, card numbers, long
 words) by length, character changes, share covered by dictionary words, place in
 a path, and neighbouring words. Everything runs as column expressions and MLlib
@@ -21,25 +22,34 @@ from ledgerloom.session import work_folder
 
 #: A key-like run of characters.
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}={0,2}"
+#: Part of a word between signs that set names, values and parameters apart, with all of a run in it.
+PART = r"""[^?&=;,"'`(){}<>\[\]]{16,}={0,2}"""
 MAX_LABELLED = 20_000
 DICTIONARY_WORDS = 200
 NUMBERS = ("length", "changes", "digits", "upper", "dictionary", "slashes", "in_path")
 
 
 def candidates(docs: DataFrame, *keep: str, text: str = "text") -> DataFrame:
-    """One row per candidate: the ``keep`` columns, ``word`` (its place), ``secret``,
-    and the words around it. Null and empty texts have none."""
+    """One row per candidate: the ``keep`` columns, ``word`` (its place), ``run`` (its
+    place among the word's candidates), ``runs`` (their number), ``secret``, the part of
+    the word it is ``written`` in, and the words around it. Null and empty texts have none."""
+    def runs_of(word: Column) -> Column:
+        return F.flatten(F.transform(F.regexp_extract_all(word, F.lit(PART), F.lit(0)), lambda part: F.transform(
+            F.regexp_extract_all(part, F.lit(CANDIDATE), F.lit(0)),
+            lambda run: F.struct(part.alias("written"), run.alias("secret")))))
+
     def around(words: Column) -> Column:
         found = F.transform(words, lambda word, i: F.when(
             (F.length(word) >= 16) & word.rlike(CANDIDATE),
-            F.struct(i.alias("word"), word.alias("written"), F.array(*[
+            F.struct(i.alias("word"), runs_of(word).alias("found"), F.array(*[
                 F.concat(F.lit(f"{at}:"), F.lower(F.regexp_replace(
                     F.coalesce(F.get(words, i + at), F.lit("")), "[^A-Za-z]", ""))) for at in (-2, -1, 1)
             ]).alias("neighbours"))))
         return F.filter(found, lambda one: one.isNotNull())
 
     return docs.select(*keep, F.explode(bind(words_of(F.col(text)), around)).alias("c")).select(
-        *keep, "c.*", F.regexp_extract("c.written", CANDIDATE, 0).alias("secret"))
+        *keep, "c.word", "c.neighbours", F.size("c.found").alias("runs"), F.posexplode("c.found").alias("run", "r")) \
+        .select(*keep, "word", "run", "runs", "neighbours", "r.written", "r.secret")
 
 
 def _with_numbers(found: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -73,7 +83,8 @@ def train(labelled: DataFrame, max_rows: int = MAX_LABELLED, seed: int = 7) -> S
     """Train on findings: ``text`` with a candidate and its surroundings, and ``is_secret``.
 
     At most ``max_rows`` findings are used, picked by hash. The dictionary is
-    the commonest words of four letters or more in those texts.
+    the commonest words of four letters or more in those texts. If a word has
+    several candidates, as ``NAME=key``, its label is that of the last.
     """
     folder = work_folder(labelled.sparkSession, "labelled-findings")
     labelled.where("text is not null and is_secret is not null").select("text", "is_secret") \
@@ -86,15 +97,15 @@ def train(labelled: DataFrame, max_rows: int = MAX_LABELLED, seed: int = 7) -> S
         HashingTF(inputCol="neighbours", outputCol="near", numFeatures=64),
         VectorAssembler(inputCols=[*NUMBERS, "near"], outputCol="features"),
         RandomForestClassifier(labelCol="label", numTrees=40, maxDepth=8, seed=seed)])
-    found = candidates(rows, "is_secret").withColumn("label", F.col("is_secret").cast("double"))
+    found = candidates(rows, "is_secret").where("run = runs - 1").withColumn("label", F.col("is_secret").cast("double"))
     return SecretModel(dictionary, forest.fit(_with_numbers(found, dictionary)))
 
 
 def find_secrets(docs: DataFrame, model: SecretModel, key: str = "doc_id", min_probability: float = 0.5) -> DataFrame:
     """One row per secret in the whole texts, without showing it.
 
-    Returns ``key``, ``word`` (its place, counted in words), ``length``,
-    ``secret_sha256`` and ``probability``. Repeated rows give repeated findings.
+    Returns ``key``, ``word`` (its place, counted in words), ``run`` (its place
+    among the word's candidates), ``length``, ``secret_sha256`` and ``probability``. Repeated rows give repeated findings.
     """
     return model.score(candidates(docs, key)).where(F.col("probability") >= min_probability).select(
-        key, "word", F.length("secret").alias("length"), F.sha2("secret", 256).alias("secret_sha256"), "probability")
+        key, "word", "run", F.length("secret").alias("length"), F.sha2("secret", 256).alias("secret_sha256"), "probability")

@@ -235,6 +235,16 @@ def test_licence_notices(spark, odd_texts):
     assert license_scan.collision_probability(0.6) > 0.97
 
 
+def test_every_key_like_run_of_a_word_is_a_candidate(spark):
+    key, other = (hashlib.sha1(x).hexdigest() for x in (b"made up", b"for this test"))
+    texts = [f"export AWS_SECRET_ACCESS_KEY={key}", f"see https://host.example/team/project/download?token={key} now",
+             f'{{"first_one":"{key}","second":"{other}=="}}']
+    found = collections.defaultdict(list)
+    for r in secret_scan.candidates(table(spark, texts), "doc_id").orderBy("doc_id", "word", "run").collect():
+        found[r.doc_id].append(r.secret)
+    assert found == {0: ["AWS_SECRET_ACCESS_KEY=", key], 1: ["example/team/project/download", key], 2: [key, other + "=="]}
+
+
 def test_secrets_are_told_from_look_alikes(spark):
     def finding(i):
         digest = hashlib.sha1(str(i).encode()).hexdigest()
