@@ -5,7 +5,8 @@ line has a ratio of text to tags. The ratios are smoothed with a Gaussian and
 split by a threshold, which groups neighbouring lines into content regions. The
 result is the element that holds those regions, less the parts that its markup
 names as something else (menus, notices, adverts, comments and the like), so
-that a short paragraph between long ones is not lost.
+that a short paragraph between long ones is not lost. Such a name does not count
+on an element around the article, as in ``<div class="has-sidebar">``.
 """
 
 from __future__ import annotations
@@ -50,34 +51,74 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class _Lines(HTMLParser):
-    """Collects lines: text, tag count, link characters and the open elements."""
+    """Collects lines with their tags and open elements; what to leave out is decided at the end."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # name, number, skipped
+        self.open: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]  # name, number, skipped, part
         self.inside: list[int] = [0]
         self.kinds = {0: ""}
-        self.in_content = 0
+        #: Elements named as something else, and the one around each.
+        self.parts: dict[int, int] = {}
+        #: Open article and main elements with the part each is in; all of those that have text.
+        self.content: list[tuple[str, int]] = []
+        self.filled: set[tuple[str, int]] = set()
         self.links = 0
         self.numbers = 0
-        self.text: list[str] = []
-        self.tags = self.linked = 0
-        self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
+        self.text: list[tuple[str, int, bool]] = []  # text, part, in a link
+        self.tags = 0
+        self.raw: list[tuple[list[tuple[str, int, bool]], int, tuple[int, ...], bool]] = []
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.lines.append((text, self.tags, self.linked, tuple(self.inside)))
+        if any(data.strip() for data, _, _ in self.text):
+            self.raw.append((self.text, self.tags, tuple(self.inside), bool(self.content)))
             self.tags = 0
-        self.text.clear()
-        self.linked = 0
+        self.text = []
+
+    def _kept_parts(self) -> set[int]:
+        """Parts that hold the article in spite of their name, and what is around them.
+
+        These are the parts around ``main``, else the outermost around an
+        ``article``; on pages without either, parts with most of the text.
+        """
+        def around(part: int) -> list[int]:
+            found = [part]
+            while found[-1]:
+                found.append(self.parts[found[-1]])
+            return found
+
+        holders = [around(part) for kind, part in self.filled if kind == "main"]
+        if not holders and self.filled:
+            holders = [around(part) for _, part in self.filled]
+            holders = [one for one in holders if len(one) == min(map(len, holders))]
+        if holders:
+            return {0}.union(*holders)
+        sizes = dict.fromkeys([0, *self.parts], 0)
+        for pieces, *_ in self.raw:
+            for data, part, _ in pieces:
+                for number in around(part):
+                    sizes[number] += len(data.strip())
+        return {0, *(part for part, size in sizes.items() if 2 * size > sizes[0])}
+
+    def lines(self) -> list[tuple[str, int, int, tuple[int, ...], bool]]:
+        """Text, tags, link characters, elements around it, and whether one is an article or main."""
+        kept = self._kept_parts() if self.parts else {0}
+        found, before = [], 0
+        for pieces, tags, inside, in_content in self.raw:
+            before += tags
+            text = " ".join("".join(data for data, part, _ in pieces if part in kept).split())
+            if text:
+                linked = sum(len(data) for data, part, link in pieces if link and part in kept)
+                found.append((text, before, linked, inside, in_content))
+                before = 0
+        return found
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
         elif tag == "br":
-            self.text.append(" ")
+            self.text.append((" ", self.open[-1][3], False))
         if tag in VOID:
             return
         if tag in CLOSED_BY_NEXT:
@@ -86,26 +127,33 @@ class _Lines(HTMLParser):
                 at -= 1
             if self.open[at][0] in CLOSED_BY_NEXT[tag]:
                 self._close(at)
-        skipped = self.open[-1][2] or tag in SKIPPED or self._other(tag, attrs)
+        _, _, skipped, part = self.open[-1]
+        skipped = skipped or tag in SKIPPED or self._hidden(tag, attrs)
         self.numbers += 1
-        self.open.append((tag, self.numbers, skipped))
+        if not skipped and self._other(tag, attrs):
+            self.parts[self.numbers] = part
+            part = self.numbers
+        self.open.append((tag, self.numbers, skipped, part))
         if tag in BLOCKS:
             self.inside.append(self.numbers)
             self.kinds[self.numbers] = tag
-        self.in_content += tag in CONTENT
+        if tag in CONTENT:
+            self.content.append((tag, part))
         self.links += tag == "a"
 
+    def _hidden(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        return tag not in CONTENT and tag not in ("html", "body", "header") and any(
+            name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+
     def _other(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag == "header":
-            return not self.in_content
+            return not self.content
         if tag in CONTENT or tag in ("html", "body"):
             return False
         for name, value in attrs:
-            if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
             if name in ("class", "id", "role") and value:
                 words = {word.lower() for word in _NAME.findall(value)}
-                if words & OTHER_PARTS or words & PAGE_HEADS and not self.in_content:
+                if words & OTHER_PARTS or words & PAGE_HEADS and not self.content:
                     return True
         return False
 
@@ -117,20 +165,22 @@ class _Lines(HTMLParser):
                 return
 
     def _close(self, at: int) -> None:
-        for tag, number, _ in reversed(self.open[at:]):
+        for tag, number, _, _ in reversed(self.open[at:]):
             if tag in BLOCKS:
                 self.end_line()
                 if self.inside[-1] == number:
                     self.inside.pop()
-            self.in_content -= tag in CONTENT
+            if tag in CONTENT:
+                self.content.pop()
             self.links -= tag == "a"
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][2]:
-            self.text.append(data)
-            if self.links:
-                self.linked += len(data)
+        _, _, skipped, part = self.open[-1]
+        if not skipped:
+            self.text.append((data, part, self.links > 0))
+            if self.content and data.strip():
+                self.filled.update(self.content)
 
 
 def smoothed(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
@@ -150,15 +200,15 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = parser.lines()
     if not lines:
         return ""
-    ratios = np.array([(len(text) - linked) / max(1, tags) for text, tags, linked, _ in lines])
+    ratios = np.array([(len(text) - linked) / max(1, tags) for text, tags, linked, _, _ in lines])
     ratios = smoothed(ratios)
     chosen = ratios >= min(ratios.std(), ratios.max())
     held: dict[int, int] = {}
     around: dict[int, tuple[int, ...]] = {}
-    for (text, _, _, inside), is_content in zip(lines, chosen, strict=True):
+    for (text, _, _, inside, _), is_content in zip(lines, chosen, strict=True):
         if is_content:
             for depth, number in enumerate(inside):
                 held[number] = held.get(number, 0) + len(text)
@@ -168,7 +218,7 @@ def main_text(html: str | None) -> str:
                  if size >= HELD_SHARE * held[0] and parser.kinds[number] in HOLDERS)
     holder = next((number for kind in ("article", "main") for number in reversed(around[holder])
                    if parser.kinds[number] == kind), holder)
-    return "\n\n".join(text for text, _, linked, inside in lines if holder in inside and 2 * linked <= len(text))
+    return "\n\n".join(text for text, _, linked, inside, _ in lines if holder in inside and 2 * linked <= len(text))
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:

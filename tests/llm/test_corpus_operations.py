@@ -204,6 +204,17 @@ def test_main_text_without_the_rest():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "just text")] == ["", "", "", "just text"]
 
 
+def test_names_of_elements_around_the_article_do_not_count():
+    body = "<p>The first long paragraph of this page.<p>And the second long paragraph of it."
+    menu = '<div class="menu">Some menu</div>'
+    comments = '<div id="comments"><article><p>A comment that is quite a bit longer than the page, word for word, is it not?</article></div>'
+    text = "The first long paragraph of this page.\n\nAnd the second long paragraph of it."
+    assert html_text.main_text(f'<div class="content-sidebar-wrap">{menu}<main>{body}</main>{comments}</div>') == text
+    assert html_text.main_text(f'<div class="social"><article>{body}</article></div>{menu}') == text
+    assert html_text.main_text(f'<div id="page" class="has-sidebar">{menu}<div>{body}</div></div>') == text
+    assert html_text.main_text(f"<article>{body}</article>{comments}") == text
+
+
 def test_page_table_keeps_rows_and_columns(spark):
     pages = spark.createDataFrame(
         [(1, "u", "<p>one  two</p>", "old"), (1, "u", "<p>one  two</p>", "old"), (None, None, None, None)],
