@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.sources.tables import read_table
 
 SIGMA = 1.0
-#: Part of the content regions' text that the chosen element must hold.
+#: Part of the content regions' text that the chosen element must hold if the page marks its article; else all.
 HELD_SHARE = 0.9
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -213,12 +213,14 @@ def main_text(html: str | None) -> str:
             for depth, number in enumerate(inside):
                 held[number] = held.get(number, 0) + len(text)
                 around[number] = inside[: depth + 1]
+    needed = held[0] * (HELD_SHARE if any(in_content for *_, in_content in lines) else 1)
     # An element's number is higher than those of the elements around it.
     holder = max(number for number, size in held.items()
-                 if size >= HELD_SHARE * held[0] and parser.kinds[number] in HOLDERS)
+                 if size >= needed and parser.kinds[number] in HOLDERS)
     holder = next((number for kind in ("article", "main") for number in reversed(around[holder])
                    if parser.kinds[number] == kind), holder)
-    return "\n\n".join(text for text, _, linked, inside, _ in lines if holder in inside and 2 * linked <= len(text))
+    return "\n\n".join(text for text, _, linked, inside, in_content in lines
+                       if holder in inside and (in_content or 2 * linked <= len(text)))
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:

@@ -215,6 +215,14 @@ def test_names_of_elements_around_the_article_do_not_count():
     assert html_text.main_text(f"<article>{body}</article>{comments}") == text
 
 
+def test_linked_blocks_of_an_article_and_leads_beside_the_text_stay():
+    long = " ".join(["A sentence of the long text."] * 30)
+    assert html_text.main_text(f'<article><h1><a href="/x">Headline</a></h1><p>{long}<ul><li><a href="/y">Source</a></ul></article>') \
+        == f"Headline\n\n{long}\n\nSource"
+    lead = "The lead of this text stands in an element of its own."
+    assert html_text.main_text(f"<div><div><p>{lead}</div><div><p>{long}</div></div>") == f"{lead}\n\n{long}"
+
+
 def test_page_table_keeps_rows_and_columns(spark):
     pages = spark.createDataFrame(
         [(1, "u", "<p>one  two</p>", "old"), (1, "u", "<p>one  two</p>", "old"), (None, None, None, None)],
