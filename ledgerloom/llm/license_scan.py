@@ -75,8 +75,11 @@ class Templates:
         keys, at = zip(*sorted(set(places)), strict=True)
         self.keys, self.places = np.array(keys, np.uint64), np.array(at, np.int64)
 
-    def _candidates(self, pairs: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
-        """Templates, and where in the texts each would begin."""
+    def _candidates(self, pairs: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, int]]:
+        """Templates, where each would begin, and the end of the text that holds the matching window.
+
+        A notice that lacks its first words would begin before its text.
+        """
         found = []
         for band in _bands(pairs, self.window):
             low = np.searchsorted(self.keys, band)
@@ -92,7 +95,8 @@ class Templates:
         near = shared >= int(MIN_CONTAINMENT * len(steps))
         at, place = at[near], place[near]
         template = np.searchsorted(self.begins, place, "right") - 1
-        return sorted({*zip(template.tolist(), (at - place + self.begins[template]).tolist(), strict=True)})
+        begin = at - place + self.begins[template]
+        return sorted({*zip(template.tolist(), begin.tolist(), ends[at].tolist(), strict=True)})
 
     def scan(self, keys: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, str, float]]:
         """Notices in a run of texts: first word, word after, licence, share of it found.
@@ -104,10 +108,8 @@ class Templates:
             return []
         pairs = _pairs(keys)
         found = []
-        for template, begin in self._candidates(pairs, ends):
-            anchor = max(begin, 0)
-            own = ends[min(anchor, len(ends) - 1)]
-            a, b = anchor, min(begin + self.lengths[template], own)
+        for template, begin, own in self._candidates(pairs, ends):
+            a, b = max(begin, int(np.searchsorted(ends, own))), min(begin + self.lengths[template], own)
             share = np.isin(self.pairs[template], pairs[a : max(a, b - 1)]).mean()
             if share >= MIN_CONTAINMENT:
                 found.append((-share, -int(self.lengths[template]), self.names[template], a, int(b)))

@@ -264,6 +264,12 @@ def test_every_key_like_run_of_a_word_is_a_candidate(spark):
     assert found == {0: ["AWS_SECRET_ACCESS_KEY=", key], 1: ["example/team/project/download", key], 2: [key, other + "=="]}
 
 
+def test_a_notice_without_its_first_word_in_a_later_row(spark):
+    notice = license_scan.NOTICES["GPL-3.0"][1].replace("This program", "Foobar")
+    found = license_scan.find_notices(table(spark, [prose(50, 8), notice, prose(50, 9)]).coalesce(1)).collect()
+    assert [(r.doc_id, r.license, r.first_word) for r in found] == [(1, "GPL-3.0", 0)]
+
+
 def test_secrets_are_told_from_look_alikes(spark):
     def finding(i):
         digest = hashlib.sha1(str(i).encode()).hexdigest()
