@@ -136,14 +136,16 @@ def learn_rules(labelled: DataFrame, key: str = "doc_id", label: str = "quality"
     """
     known = labelled.where(F.col(label).isNotNull())
     steps = [i / bins for i in range(1, bins)]
-    edges = known.agg(*[F.percentile_approx(name, steps, 10_000).alias(name) for name in STATISTICS]).first()
-    cuts = {name: _between(edges[name] or []) for name in STATISTICS}
+    bad, held = F.col(label) == 0, F.pmod(F.xxhash64(key), F.lit(3)) == 0
+    # Rare bad rows hardly show in the quantiles of all rows, so they have their own as well.
+    edges = known.agg(*[F.percentile_approx(value, steps, 10_000).alias(f"{group}_{name}") for name in STATISTICS
+                        for group, value in (("all", F.col(name)), ("bad", F.when(bad, F.col(name))))]).first()
+    cuts = {name: _between([*(edges[f"all_{name}"] or []), *(edges[f"bad_{name}"] or [])]) for name in STATISTICS}
     tested = [name for name in STATISTICS if cuts[name]]
     if not tested:
         return []
     marked = F.array(*[F.struct(F.lit(i).alias("statistic"), _bin(name, cuts[name]).alias("bin"))
                        for i, name in enumerate(tested)])
-    bad, held = F.col(label) == 0, F.pmod(F.xxhash64(key), F.lit(3)) == 0
     rules: list[Rule] = []
     rest = known
     while len(rules) < max_rules:

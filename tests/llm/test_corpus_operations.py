@@ -246,6 +246,14 @@ def test_quality_counts_and_rules(spark, odd_texts):
     assert quality_rules.judge(spark, docs, labels.where("false")).where("kept and base_failed").count() == 0
 
 
+def test_rare_bad_texts_are_told_by_a_statistic_that_good_ones_share(spark):
+    rows = [(i, int(i >= 30), *[0.5 if i < 30 and name == "symbols_per_word" else 0.0 for name in quality_rules.STATISTICS])
+            for i in range(3000)]
+    labelled = spark.createDataFrame(rows, ["doc_id", "quality", *quality_rules.STATISTICS])
+    rules = quality_rules.learn_rules(labelled)
+    assert [[c.statistic for c in rule.conditions] for rule in rules] == [["symbols_per_word"]]
+
+
 def test_licence_notices(spark, odd_texts):
     texts = [*odd_texts, prose(30, 8) + ". Released under the MIT License. " + prose(30, 9),
              "LICENSED under the Apache license version 2.0", "the license of the software"]
