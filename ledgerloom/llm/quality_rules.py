@@ -89,7 +89,7 @@ def _removed(text: Column, pattern: str) -> Column:
 
 
 def with_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Statistics of each text: ``key``, counts, the base verdict and :data:`STATISTICS`.
+    """Statistics of each text: ``key``, ``text_hash``, counts, the base verdict and :data:`STATISTICS`.
 
     One row per input row, repeated rows included. A null or empty text has no
     words, zero counts and zero shares. Other columns are not read.
@@ -97,7 +97,7 @@ def with_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     measured = docs.select(
-        F.col(key), bind(words_of(body), lambda words: F.struct(
+        F.col(key), F.xxhash64(text).alias("text_hash"), bind(words_of(body), lambda words: F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
@@ -113,7 +113,7 @@ def with_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return F.coalesce(F.try_divide(part.cast("double"), whole.cast("double")), F.lit(0.0))
 
     return measured.select(
-        key, n.alias("n_words"), chars.alias("word_chars"), "n_symbols",
+        key, "text_hash", n.alias("n_words"), chars.alias("word_chars"), "n_symbols",
         F.col("_l.n_dup_lines").alias("n_dup_lines"), F.col("_w.n_repeat_words").alias("n_repeat_words"),
         ((n < MIN_WORDS) | (100 * F.col("_w.n_repeat_words") > MAX_REPEATED_PERCENT * n)).alias("base_failed"),
         share(chars, n).alias("mean_word_chars"), share(F.col("n_symbols"), n).alias("symbols_per_word"),
@@ -248,9 +248,10 @@ def quality_verdicts_query(spark: SparkSession, folder: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the rules keep, with all their columns.
 
-    Documents are matched to verdicts by ``doc_id``; one without an id stays if
-    the base rules pass it.
+    Documents are matched to verdicts by ``doc_id`` and text, so a rejected text
+    takes no other with it that has the same id or, like it, none.
     """
     judged = judge(spark, docs, read_table(spark, folder, "labels"))
-    rejected = judged.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "left_anti")
+    rejected = judged.where(~F.col("kept")).select("doc_id", "text_hash").distinct()
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"])
+                     & (F.xxhash64(docs["text"]) == rejected["text_hash"]), "left_anti")

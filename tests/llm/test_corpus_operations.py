@@ -254,6 +254,14 @@ def test_rare_bad_texts_are_told_by_a_statistic_that_good_ones_share(spark):
     assert [[c.statistic for c in rule.conditions] for rule in rules] == [["symbols_per_word"]]
 
 
+def test_a_rejected_text_takes_no_other_with_it(spark, tmp_path):
+    rows = [(None, prose(80, 1)), (None, "too short"), (7, prose(80, 2)), (7, "short too"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(os.path.join(tmp_path, "labels.parquet"))
+    kept = quality_rules.keep_good_documents(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2]], key=str)
+
+
 def test_licence_notices(spark, odd_texts):
     texts = [*odd_texts, prose(30, 8) + ". Released under the MIT License. " + prose(30, 9),
              "LICENSED under the Apache license version 2.0", "the license of the software"]
