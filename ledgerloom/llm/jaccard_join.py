@@ -47,6 +47,8 @@ PASSES = 3
 BROADCAST_ROWS = 1_000_000
 #: Sets cut into few groups are cut twice, in case the group they agree on is empty.
 FEW_GROUPS = 8
+#: Levels that end by this size have so few groups that their sets are cut four times.
+SMALL_SETS = 28
 
 
 def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -104,7 +106,7 @@ def _group_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         groups = _groups(level, percent)
         if groups == 1:
             continue  # only equal sets are within the bound, and those are joined already
-        for family in range(2 if groups <= FEW_GROUPS else 1):
+        for family in range(4 if UPPER_SIZES[level] <= SMALL_SETS else 2 if groups <= FEW_GROUPS else 1):
             ordered = np.sort(mixed(grams + np.uint64(family))) if family else grams
             place = ((ordered >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
             first = np.flatnonzero(np.diff(place, prepend=np.uint64(groups)))

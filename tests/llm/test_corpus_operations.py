@@ -62,6 +62,15 @@ def test_linked_sets_share_the_groups_asked_for(percent):
                        for level, count in enumerate(levels) if count)
 
 
+def test_small_linked_sets_share_a_group():
+    random = np.random.default_rng(3)
+    for size, first, second in ((10, slice(0, 9), slice(1, 10)), (6, slice(0, 6), slice(0, 5))):
+        for _ in range(8_000):
+            grams = random.integers(0, 1 << 64, size, dtype=np.uint64)
+            a, b = (jaccard_join._group_keys(np.sort(grams[part]), 80) for part in (first, second))
+            assert set(a.tolist()) & set(b.tolist())
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
 def test_jaccard_components_against_all_pairs(spark, odd_texts, words, percent):
     texts = list(odd_texts)
