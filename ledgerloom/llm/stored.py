@@ -1,0 +1,25 @@
+"""Intermediate tables of the corpus operations."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerloom.session import work_folder
+
+
+class StoredTable:
+    """A frame written once to shared storage, so that a lost executor costs no earlier work."""
+
+    def __init__(self, frame: DataFrame, purpose: str, *partition_by: str):
+        self._spark: SparkSession = frame.sparkSession
+        self._folder = work_folder(self._spark, purpose)
+        self._schema = frame.schema
+        frame.write.partitionBy(*partition_by).parquet(self._folder)
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._folder)
+
+    def drop(self) -> None:
+        """Remove the folder this object made, once nothing reads it any more."""
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._folder)
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
