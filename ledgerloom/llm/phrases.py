@@ -8,7 +8,8 @@ shard counts once. Lengths are thus counted side by side in one scan.
 
 Which phrases have reached the threshold is kept in a table of fixed size with the step
 in which it happened. Phrases share its slots, so a few more than needed are counted, but
-none is missed. Exact counts of the phrases that remain come from a last scan.
+none is missed. A phrase that has reached the threshold needs no further counting there:
+a last scan gives the exact counts, also of the longest phrases, on which none is built.
 """
 
 from __future__ import annotations
@@ -27,10 +28,12 @@ from ledgerloom.sources.tables import read_table
 MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2000
-SHARDS = 3
+SHARDS = 2
 #: Slots of the table of reached phrases, a byte each. More slots only save counting.
 SLOTS = 1 << 23
 SLICE_BYTES = 4 << 20
+#: A task merges its counts whenever it holds so many.
+KEYS_AT_ONCE = 4_000_000
 #: Groups that a language's phrases are ranked in before the final ranking.
 RANK_GROUPS = 64
 
@@ -98,43 +101,89 @@ class _Phrases:
 
 
 def _count_step(shard: DataFrame, reached, step: int, shards: int, longest: int) -> DataFrame:
-    """``key`` and ``n`` of phrases counted in this step: those active for less than a full cycle."""
+    """``key`` and ``n`` of phrases counted in this step: below the threshold and active for less than a full cycle."""
+
+    def merged(parts: list[np.ndarray]) -> pa.RecordBatch:
+        found, counts = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], names=["key", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[np.ndarray] = []
         for whole in batches:
             for batch in slices(whole, "text", SLICE_BYTES):
-                for _, keys, _, since in _Phrases(batch, reached.value).by_length(longest):
-                    active = (since <= step) & (step < since.astype(np.int64) + shards)
-                    found, counts = np.unique(keys[active], return_counts=True)
-                    if len(found):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], names=["key", "n"])
+                phrases = _Phrases(batch, reached.value)
+                for _, keys, _, since in phrases.by_length(longest):
+                    active = np.flatnonzero((since <= step) & (step < since.astype(np.int64) + shards))
+                    keys = keys[active]
+                    parts.append(keys[phrases.slot(keys) == 0])
+                if sum(map(len, parts)) >= KEYS_AT_ONCE:
+                    yield merged(parts)
+                    parts = []
+        if parts:
+            yield merged(parts)
 
     return shard.mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+class _Tally:
+    """Counts of phrases by key over all slices of a task, each with its language, length and text."""
+
+    def __init__(self):
+        self.keys, self.n, self.row = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.named: list[pa.RecordBatch] = []
+
+    def add(self, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Add counts of sorted keys; returns the places of those that are new and must be named."""
+        place = np.searchsorted(self.keys, keys)
+        known = np.zeros(len(keys), bool)
+        inside = place < len(self.keys)
+        known[inside] = self.keys[place[inside]] == keys[inside]
+        self.n[place[known]] += n[known]
+        new = np.flatnonzero(~known)
+        rows = np.arange(len(self.keys), len(self.keys) + len(new))
+        self.keys = np.insert(self.keys, place[new], keys[new])
+        self.n = np.insert(self.n, place[new], n[new])
+        self.row = np.insert(self.row, place[new], rows)
+        return new
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        n = np.empty_like(self.n)
+        n[self.row] = self.n
+        at = 0
+        for names in self.named:
+            yield pa.RecordBatch.from_arrays([*names.columns, pa.array(n[at : at + len(names)])],
+                                             names=["lang", "words", "phrase", "n"])
+            at += len(names)
+
+
 def _exact_counts(docs: DataFrame, reached, longest: int) -> DataFrame:
-    """``lang``, ``words``, ``phrase``, ``n`` of all phrases that reached the threshold; words in all as length 0."""
+    """``lang``, ``words``, ``phrase``, ``n`` of all phrases that may have reached the threshold; words in all as length 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = _Tally()
         for whole in batches:
             for batch in slices(whole, "text", SLICE_BYTES):
                 phrases = _Phrases(batch, reached.value)
-                counts = phrases.words.counts()
+                counts, languages = phrases.words.counts(), batch.column("lang").cast(pa.string())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("lang").cast(pa.string()), pa.array(np.zeros(len(batch), np.int32)),
-                     pa.array([""] * len(batch), pa.string()), pa.array(counts.astype(np.int64))],
-                    names=["lang", "words", "phrase", "n"])
+                    [languages, pa.array(np.zeros(len(batch), np.int32)), pa.array([""] * len(batch), pa.string()),
+                     pa.array(counts.astype(np.int64))], names=["lang", "words", "phrase", "n"])
                 text = np.repeat(np.arange(len(batch)), counts)
                 for length, keys, at, _ in phrases.by_length(longest):
-                    alive = np.flatnonzero(phrases.slot(keys))
-                    _, first, n = np.unique(keys[alive], return_index=True, return_counts=True)
-                    if len(first):
-                        at = at[alive[first]]
-                        yield pa.RecordBatch.from_arrays(
-                            [batch.column("lang").take(pa.array(text[at])).cast(pa.string()),
-                             pa.array(np.full(len(at), length, np.int32)), phrases.texts(length, at),
-                             pa.array(n.astype(np.int64))], names=["lang", "words", "phrase", "n"])
+                    if length < longest:
+                        alive = np.flatnonzero(phrases.slot(keys))
+                        keys, at = keys[alive], at[alive]
+                    found, first, n = np.unique(keys, return_index=True, return_counts=True)
+                    at = at[first[tally.add(found, n)]]
+                    if len(at):
+                        tally.named.append(pa.RecordBatch.from_arrays(
+                            [languages.take(pa.array(text[at])), pa.array(np.full(len(at), length, np.int32)),
+                             phrases.texts(length, at)], names=["lang", "words", "phrase"]))
+                if len(tally.keys) >= KEYS_AT_ONCE:
+                    yield from tally.batches()
+                    tally = _Tally()
+        yield from tally.batches()
 
     return docs.select("lang", "lang_key", "text").mapInArrow(run, "lang string, words int, phrase string, n bigint") \
         .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
@@ -159,7 +208,7 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, min_count: int = MIN_
     step = 0
     while step < shards or table.max() and step < int(table.max()) + shards:
         reached = spark.sparkContext.broadcast(table)
-        counts = _count_step(texts.where(F.col("shard") == step % shards), reached, step, shards, longest)
+        counts = _count_step(texts.where(F.col("shard") == step % shards), reached, step, shards, longest - 1)
         steps.append(StoredTable(counts, "phrase-counts"))
         if len(steps) > shards:
             steps.pop(0).drop()
