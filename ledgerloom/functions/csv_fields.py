@@ -9,6 +9,8 @@ which columns a later step reads, and keeps line numbers.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ _FIELD = ',((?:[^",]++|"[^"]*+(?:"|\\z))*+)'
 _INTEGER = "^[+-]?[0-9]+\\z"
 _DECIMAL = "^[+-]?[0-9]+(\\.[0-9]+)?\\z"
 _ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
+_TIMESTAMP = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
 
 
 def strip_trailing_cr(line: Column) -> Column:
@@ -77,26 +80,28 @@ def typed_field(raw: Column, type_name: str) -> Column:
         return F.when(value.rlike(_ISO_DATE), value.try_cast("date"))
     if type_name == "int":
         return F.when(value.rlike(_INTEGER), value.try_cast("int"))
+    if type_name == "timestamp":
+        # Read as UTC whatever the session's zone is.
+        return F.when(value.rlike(_TIMESTAMP), F.concat(value, F.lit("Z")).try_cast("timestamp"))
+    if type_name != "string":
+        raise ValueError(f"no CSV parser for columns of type {type_name}")
     return value
 
 
-def parse_account_fields(fields: Column) -> dict[str, Column]:
-    """Typed business columns from a field array, by position.
+def typed_fields(fields: Column, types: Mapping[str, str]) -> dict[str, Column]:
+    """Typed columns from a field array, by position.
 
     Missing trailing fields give NULL and extra fields are ignored.
     """
-    out = {}
-    for pos, name in enumerate(ACCOUNT_COLUMNS):
-        out[name] = typed_field(F.get(fields, pos), ACCOUNT_TYPES[name])
-    return out
+    return {name: typed_field(F.get(fields, pos), kind) for pos, (name, kind) in enumerate(types.items())}
 
 
-def account_line_malformed(fields: Column, typed: dict[str, Column]) -> Column:
-    """A line is malformed unless it has exactly seven fields and every
+def line_malformed(fields: Column, typed: Mapping[str, Column], types: Mapping[str, str]) -> Column:
+    """A line is malformed unless it has exactly one field a column and every
     non-empty field parses to its type."""
-    bad = F.size(fields) != F.lit(len(ACCOUNT_COLUMNS))
-    for pos, name in enumerate(ACCOUNT_COLUMNS):
-        if ACCOUNT_TYPES[name] == "string":
+    bad = F.size(fields) != F.lit(len(types))
+    for pos, (name, kind) in enumerate(types.items()):
+        if kind == "string":
             continue
         raw = F.get(fields, pos)
         bad = bad | (raw.isNotNull() & (raw != F.lit("")) & typed[name].isNull())

@@ -58,7 +58,9 @@ from ledgerloom.operators.change_detection import (
 )
 from ledgerloom.operators.running import running_totals
 from ledgerloom.session import work_folder
+from ledgerloom.sinks.stored import StoredTable
 from ledgerloom.sinks.tables import is_missing, read_or_empty, write_csv_folders, write_partitions
+from ledgerloom.sources.files import landed_csv_lines
 from ledgerloom.sources.landing import ACCOUNT_CSV, BULK_CSV, parse_account_lines, spread_for_cpu
 from ledgerloom.sources.tables import read_table
 
@@ -313,8 +315,10 @@ def run_landing_zone(spark: SparkSession, zone: LandingZone, tables: VaultTables
 def _load_pending(spark: SparkSession, zone: LandingZone, tables: VaultTables,
                   pending: DataFrame, load_time: dt.datetime,
                   step: Callable[[str], None]) -> None:
-    # One parse feeds the raw write, the quarantine and the core delta.
-    parsed = parsed_load_lines(zone, pending).persist(StorageLevel.MEMORY_AND_DISK)
+    # One parse feeds the raw write, the quarantine and the core delta. It is a
+    # table, so a lost executor does not cause a second parse.
+    stored = StoredTable(parsed_load_lines(zone, pending), "parsed-lines")
+    parsed = stored.read()
     try:
         raw_batch = stamp(batch_rows(parsed), load_time)
         raw_rows = partition_columns_last(raw_batch.select(*RAW_COLUMNS), PARTITIONS)
@@ -334,7 +338,7 @@ def _load_pending(spark: SparkSession, zone: LandingZone, tables: VaultTables,
         write_partitions(delta, tables.core, PARTITIONS, CORE_SCHEMA)
         step("core")
     finally:
-        parsed.unpersist()
+        stored.drop()
 
     finished = pending.select("process_id", "file_id",
                               F.lit(load_time).cast("timestamp").alias("finished_at"))
@@ -410,6 +414,17 @@ def ingest_landing_zone_query(spark: SparkSession, folder: str) -> DataFrame:
     return read_core(spark, tables)
 
 
+def ingest_csv_files(spark: SparkSession, csv_folder: str, landed_files: DataFrame, load_specs: DataFrame,
+                     tables: VaultTables) -> RunReport:
+    """Load a folder of headered account CSV files through raw into core.
+
+    ``landed_files`` has a ``stored_at`` column with each file's address (see
+    ``sources.files.landed_csv_lines``). Files that are finished are not loaded again.
+    """
+    lines = landed_csv_lines(spark, csv_folder, landed_files)
+    return run_landing_zone(spark, LandingZone(landed_files, lines, load_specs), tables)
+
+
 def load_raw_query(spark: SparkSession, folder: str, file_id: int | None = None) -> DataFrame:
     """Raw-load one account file (default: the latest load) and return its batch."""
     zone = LandingZone.read(spark, folder)

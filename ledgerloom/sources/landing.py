@@ -9,7 +9,7 @@ splits a file whose lines are a large share of the table.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +38,13 @@ def landed_lines(landed_files: DataFrame, file_lines: DataFrame, kinds: Iterable
     )
 
 
-def parse_account_lines(lines: DataFrame, keep: Iterable[str] = (),
-                        header: bool = True) -> DataFrame:
-    """Parse account CSV lines into the seven typed business columns.
+def parse_csv_lines(lines: DataFrame, types: Mapping[str, str], keep: Iterable[str] = (),
+                    header: bool = True) -> DataFrame:
+    """Parse CSV lines by position into the columns of ``types`` (name to type).
 
     Input has ``file_id, line_no, text``; with ``header`` line 0 of every
     file is skipped whatever its text. Blank lines give no row. The output
-    has ``file_id, line_no``, the business columns, ``malformed``,
+    has ``file_id, line_no``, the typed columns, ``malformed``,
     ``bad_record`` (the line text when malformed) and the ``keep`` columns.
 
     The split into fields is the costly step and runs once per line: the
@@ -58,15 +58,20 @@ def parse_account_lines(lines: DataFrame, keep: Iterable[str] = (),
         data = data.where(F.col("line_no") > 0)
     with_fields = data.select("file_id", "line_no", "text", *keep,
                               C.csv_fields(F.col("text")).alias("_fields"))
-    typed = C.parse_account_fields(F.col("_fields"))
+    typed = C.typed_fields(F.col("_fields"), types)
     parsed = with_fields.select("file_id", "line_no", "text", "_fields", *keep,
-                                *[typed[n].alias(n) for n in C.ACCOUNT_COLUMNS])
-    malformed = C.account_line_malformed(F.col("_fields"),
-                                         {n: F.col(n) for n in C.ACCOUNT_COLUMNS})
-    row = F.struct(*[F.col(n) for n in C.ACCOUNT_COLUMNS], malformed.alias("malformed"),
+                                *[column.alias(n) for n, column in typed.items()])
+    malformed = C.line_malformed(F.col("_fields"), {n: F.col(n) for n in types}, types)
+    row = F.struct(*[F.col(n) for n in types], malformed.alias("malformed"),
                    F.when(malformed, F.col("text")).alias("bad_record"))
     return parsed.select("file_id", "line_no", *keep, F.inline(F.array(row))).select(
-        "file_id", "line_no", *C.ACCOUNT_COLUMNS, "malformed", "bad_record", *keep)
+        "file_id", "line_no", *types, "malformed", "bad_record", *keep)
+
+
+def parse_account_lines(lines: DataFrame, keep: Iterable[str] = (),
+                        header: bool = True) -> DataFrame:
+    """Parse account CSV lines into the seven typed business columns, as :func:`parse_csv_lines`."""
+    return parse_csv_lines(lines, C.ACCOUNT_TYPES, keep, header)
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
