@@ -2,9 +2,16 @@
 
 For each site, the pages that contain a line are divided by the site's pages.
 Lines above a ratio are boilerplate there and are dropped from its texts; the
-same line stays on sites where it is rare. Copies of one text, exact or near,
-count as one page, so an article is not taken for boilerplate because it was
-copied often.
+same line stays on sites where it is rare.
+
+Copies of one text, exact or near, count as one page, so an article is not taken
+for boilerplate because it was copied often. Lines on more than half of a site's
+different texts are left out when texts are compared, so pages that have little but
+a common menu are not copies of each other. Only texts that then still share a line
+with ``MIN_PAGES`` or more are compared; other copies cannot bring a line to that
+number and count one by one. A menu that is on half of a site's texts or fewer is
+still seen as part of them: pages that hardly differ otherwise count as copies, and
+their menu stays.
 """
 
 from __future__ import annotations
@@ -15,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.expressions import bind
 from ledgerloom.llm.jaccard_join import BROADCAST_ROWS, jaccard_components
 from ledgerloom.operators.broadcast import broadcast_checked
-from ledgerloom.session import work_folder
+from ledgerloom.sinks.stored import StoredTable
 from ledgerloom.sources.tables import read_table
 
 MAX_SHARE = 0.02
@@ -27,26 +34,38 @@ def _digest(line: Column) -> Column:
     return F.unhex(F.md5(line))
 
 
-def _with_copy_group(docs: DataFrame, key: str, site: str, text: str) -> DataFrame:
-    """``site``, ``text`` and ``copies``, which is equal for texts that are copies of each other.
+def _without(lines: Column, digests: Column) -> Column:
+    """The lines whose digest is not among ``digests``; a null ``digests`` removes none."""
+    return F.when(digests.isNull(), lines).otherwise(
+        F.filter(lines, lambda line: ~F.array_contains(digests, _digest(line))))
 
-    Near copies share a component; all other rows, also those without a key of
-    their own, are told apart by their text.
+
+def _by_site(lines: DataFrame) -> DataFrame:
+    """Digests gathered by site, for a site has few lines that are on a fixed share of its pages."""
+    return lines.groupBy("site").agg(F.collect_list("digest").alias("digests"))
+
+
+def _copy_groups(docs: DataFrame, shared: DataFrame, pages: DataFrame) -> DataFrame:
+    """``page`` and ``copies`` for pages that are near copies of one with another ``page``.
+
+    ``shared`` has the lines found on ``MIN_PAGES`` texts or more: ``site``, ``digest`` and ``on_pages``
+    with the ``page`` they are on.
     """
-    spark = docs.sparkSession
-    folder = work_folder(spark, "page-copies")
-    jaccard_components(spark, docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))) \
-        .where("component_id != doc_id").groupBy("doc_id").agg(F.min("component_id").alias("copies")) \
-        .write.parquet(folder)
-    later = spark.read.parquet(folder)
-    linked = later.unionByName(later.select(F.col("copies").alias("doc_id"), "copies").distinct())
-    return docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(site).alias("site"), F.col(text).alias("text")) \
-        .join(broadcast_checked(linked, BROADCAST_ROWS), "doc_id", "left") \
-        .select("site", "text", F.coalesce("copies", F.xxhash64("text")).alias("copies"))
+    wide = shared.join(pages, shared["site"].eqNullSafe(pages["of"])).where(2 * F.col("on_pages") > F.col("pages")) \
+        .select(shared["site"], "digest").distinct()
+    narrow = shared.join(pages, shared["site"].eqNullSafe(pages["of"])).where(2 * F.col("on_pages") <= F.col("pages")) \
+        .select(F.col("page").alias("compared")).distinct()
+    menus = _by_site(wide).select(F.col("site").alias("menu_site"), "digests")
+    texts = docs.join(broadcast_checked(narrow, BROADCAST_ROWS), docs["page"] == narrow["compared"], "left_semi") \
+        .join(broadcast_checked(menus), docs["site"].eqNullSafe(menus["menu_site"]), "left") \
+        .select(F.col("page").alias("doc_id"),
+                F.array_join(_without(F.split("text", "\n"), F.col("digests")), "\n").alias("text"))
+    return jaccard_components(docs.sparkSession, texts).where("component_id != doc_id") \
+        .groupBy(F.col("doc_id").alias("page")).agg(F.min("component_id").alias("copies"))
 
 
 def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text", max_share: float = MAX_SHARE,
-                      min_pages: int = MIN_PAGES, key: str = "doc_id") -> DataFrame:
+                      min_pages: int = MIN_PAGES) -> DataFrame:
     """Per site, the digests of lines found on more than ``max_share`` of its pages.
 
     A line counts once a page, and all copies of a text are one page, in the
@@ -55,27 +74,46 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
     small. ``min_pages`` is the least number of pages a line must be on.
     Pages without a site form one site.
     """
-    grouped = _with_copy_group(docs, key, site, text)
-    pages = grouped.select("site", "copies").distinct().groupBy("site").agg(F.count("*").alias("pages"))
-    lines = grouped.select("site", "copies", F.explode(F.array_distinct(
-        F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))).alias("line"))
-    found = lines.select("site", "copies", _digest(F.col("line")).alias("digest")).distinct() \
+    docs = docs.select(F.col(site).alias("site"), F.col(text).alias("text"),
+                       F.xxhash64(F.col(site), F.col(text)).alias("page"))
+    lines = StoredTable(docs.select("site", "page", F.explode(F.array_distinct(F.transform(
+        F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")), _digest))).alias("digest"))
+        .distinct(), "site-lines")
+    every = StoredTable(docs.select("site", "page").distinct(), "site-pages")
+    counts = lines.read().groupBy("site", "digest").agg(F.count("*").alias("on_pages")).where(F.col("on_pages") >= min_pages) \
+        .select(F.col("site").alias("of"), F.col("digest").alias("line"), "on_pages")
+    all_lines, counts = lines.read(), broadcast_checked(counts, BROADCAST_LINES)
+    shared = StoredTable(all_lines.join(counts, all_lines["site"].eqNullSafe(counts["of"]) & (
+        all_lines["digest"] == counts["line"])).select("site", "page", "digest", "on_pages"), "shared-lines")
+    pages = broadcast_checked(every.read().groupBy(F.col("site").alias("of")).agg(F.count("*").alias("pages")))
+    copies = StoredTable(_copy_groups(docs, shared.read(), pages), "page-copies")
+
+    later = copies.read()
+    linked = broadcast_checked(later, BROADCAST_ROWS)
+
+    def grouped(frame: DataFrame) -> DataFrame:
+        return frame.join(linked, "page", "left").withColumn("group", F.coalesce("copies", "page"))
+
+    different = grouped(every.read()).select(F.col("site").alias("of"), "group").distinct() \
+        .groupBy("of").agg(F.count("*").alias("pages"))
+    found = grouped(shared.read()).select("site", "digest", "group").distinct() \
         .groupBy("site", "digest").agg(F.count("*").alias("on_pages")).where(F.col("on_pages") >= min_pages)
-    return found.join(pages, found["site"].eqNullSafe(pages["site"])) \
-        .where(F.col("on_pages") > max_share * F.col("pages")) \
-        .groupBy(found["site"]).agg(F.collect_list("digest").alias("digests"))
+    boilerplate = StoredTable(_by_site(
+        found.join(broadcast_checked(different), found["site"].eqNullSafe(different["of"]))
+        .where(F.col("on_pages") > max_share * F.col("pages"))), "boilerplate-lines")
+    for stored in (lines, every, shared, copies):
+        stored.drop()
+    return boilerplate.read()
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, site: str = "source", text: str = "text",
-                     max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES, key: str = "doc_id") -> DataFrame:
+                     max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and ``n_lines_dropped``.
 
     All rows and columns stay; the other lines keep their order. A text made of
     boilerplate alone becomes empty; a null text stays null and drops nothing.
     """
-    folder = work_folder(spark, "site-lines")
-    boilerplate_lines(docs, site, text, max_share, min_pages, key).write.parquet(folder)
-    common = spark.read.parquet(folder).select(F.col("site").alias("_site"), F.col("digests").alias("_digests"))
+    common = boilerplate_lines(docs, site, text, max_share, min_pages).select(F.col("site").alias("_site"), F.col("digests").alias("_digests"))
     size = common.agg(F.coalesce(F.sum(F.size("_digests")), F.lit(0))).first()[0]
     if size <= BROADCAST_LINES:
         common = F.broadcast(common)

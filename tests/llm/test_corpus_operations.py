@@ -179,6 +179,30 @@ def test_copies_of_an_article_are_one_page(spark):
     assert line_dedup.drop_boilerplate(spark, same_id.where("key < 15 or key >= 30")).where("text = ''").count() == 0
 
 
+def test_pages_with_a_long_menu_keep_their_own_lines(spark):
+    menu = "\n".join(prose(8, i) for i in range(2000, 2020))
+    own = [prose(20, i) for i in range(3000, 3100)]
+    docs = table(spark, [f"{menu}\n{text}" for text in own])
+    kept = line_dedup.without_site_boilerplate(spark, docs.withColumn("n_chars", F.lit(0).cast("bigint")), "")
+    assert {r.doc_id: r.text for r in kept.collect()} == dict(enumerate(own))
+    assert jaccard_join.one_of_each_component(spark, kept, "").count() == 100
+
+
+def test_boilerplate_equals_a_plain_count(spark):
+    pick = random.Random(12)
+    lines = ["", " ", *(f"line {i} " + prose(6, i) for i in range(60))]
+    weights = [9, 9, *(60 // (i + 1) + 1 for i in range(60))]
+    rows = [(i, pick.choice(["a", "a", "a", None, "b"]),
+             "\n".join([*pick.choices(lines, weights, k=pick.randint(0, 5)), prose(80, 5000 + i)])) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark, docs, max_share=0.1).collect()}
+    pages = collections.Counter(site for _, site, _ in rows)
+    counts = collections.Counter((site, line) for _, site, text in rows for line in set(text.split("\n")) if line.strip())
+    common = {key for key, n in counts.items() if n >= 5 and n > 0.1 * pages[key[0]]}
+    assert len(common) > 5
+    assert found == {i: "\n".join(line for line in text.split("\n") if (site, line) not in common) for i, site, text in rows}
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é WARC/1.1\r\n\r\n</p>" * 60
     pages = spark.createDataFrame(
