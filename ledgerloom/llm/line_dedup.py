@@ -2,16 +2,16 @@
 
 For each site, the pages that contain a line are divided by the site's pages.
 Lines above a ratio are boilerplate there and are dropped from its texts; the
-same line stays on sites where it is rare.
-
-Copies of one text, exact or near, count as one page, so an article is not taken
-for boilerplate because it was copied often. Lines on more than half of a site's
-different texts are left out when texts are compared, so pages that have little but
-a common menu are not copies of each other. Only texts that then still share a line
-with ``MIN_PAGES`` or more are compared; other copies cannot bring a line to that
-number and count one by one. A menu that is on half of a site's texts or fewer is
-still seen as part of them: pages that hardly differ otherwise count as copies, and
-their menu stays.
+same line stays on sites where it is rare. Pages with the same text are one page.
+
+An article is not boilerplate because it was copied with small changes, so near copies
+count once for a line. A page may be a copy if at least 80 % of its text are lines above
+the ratio. Such pages are told apart by a marker: the line that comes first in an order by
+hash, in which long lines tend to be early. Copies share it unless just that line was
+changed; of several orders, the one with the fewest markers counts. Lines on more than half
+of a site's pages are left out of all this, so pages with a common menu are told apart by
+what else they have. A menu on fewer pages is not: where a section's pages consist of
+little else, they count as copies and the menu stays.
 """
 
 from __future__ import annotations
@@ -20,13 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.expressions import bind
-from ledgerloom.llm.jaccard_join import BROADCAST_ROWS, jaccard_components
 from ledgerloom.operators.broadcast import broadcast_checked
 from ledgerloom.sinks.stored import StoredTable
 from ledgerloom.sources.tables import read_table
 
 MAX_SHARE = 0.02
 MIN_PAGES = 5
+#: Share of a page's text in frequent lines from which it may be a copy.
+COPIED_SHARE = 0.8
+#: Orders in which pages look for their marker.
+ORDERS = 3
 BROADCAST_LINES = 200_000
 
 
@@ -34,75 +37,52 @@ def _digest(line: Column) -> Column:
     return F.unhex(F.md5(line))
 
 
-def _without(lines: Column, digests: Column) -> Column:
-    """The lines whose digest is not among ``digests``; a null ``digests`` removes none."""
-    return F.when(digests.isNull(), lines).otherwise(
-        F.filter(lines, lambda line: ~F.array_contains(digests, _digest(line))))
-
-
-def _by_site(lines: DataFrame) -> DataFrame:
-    """Digests gathered by site, for a site has few lines that are on a fixed share of its pages."""
-    return lines.groupBy("site").agg(F.collect_list("digest").alias("digests"))
-
-
-def _copy_groups(docs: DataFrame, shared: DataFrame, pages: DataFrame) -> DataFrame:
-    """``page`` and ``copies`` for pages that are near copies of one with another ``page``.
-
-    ``shared`` has the lines found on ``MIN_PAGES`` texts or more: ``site``, ``digest`` and ``on_pages``
-    with the ``page`` they are on.
-    """
-    wide = shared.join(pages, shared["site"].eqNullSafe(pages["of"])).where(2 * F.col("on_pages") > F.col("pages")) \
-        .select(shared["site"], "digest").distinct()
-    narrow = shared.join(pages, shared["site"].eqNullSafe(pages["of"])).where(2 * F.col("on_pages") <= F.col("pages")) \
-        .select(F.col("page").alias("compared")).distinct()
-    menus = _by_site(wide).select(F.col("site").alias("menu_site"), "digests")
-    texts = docs.join(broadcast_checked(narrow, BROADCAST_ROWS), docs["page"] == narrow["compared"], "left_semi") \
-        .join(broadcast_checked(menus), docs["site"].eqNullSafe(menus["menu_site"]), "left") \
-        .select(F.col("page").alias("doc_id"),
-                F.array_join(_without(F.split("text", "\n"), F.col("digests")), "\n").alias("text"))
-    return jaccard_components(docs.sparkSession, texts).where("component_id != doc_id") \
-        .groupBy(F.col("doc_id").alias("page")).agg(F.min("component_id").alias("copies"))
+def _place(order: int) -> Column:
+    """A line's place in an order by hash; a line twice as long is twice as likely to be first."""
+    share = (F.pmod(F.xxhash64("digest", F.lit(order)), F.lit(1 << 52)) + 1) / F.lit(float(1 << 52))
+    return -F.log(share) / F.col("length")
 
 
 def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text", max_share: float = MAX_SHARE,
                       min_pages: int = MIN_PAGES) -> DataFrame:
     """Per site, the digests of lines found on more than ``max_share`` of its pages.
 
-    A line counts once a page, and all copies of a text are one page, in the
-    line's count and in the site's. Lines without a word never count. A site has
-    at most (mean lines per page) / ``max_share`` such lines, so its array is
-    small. ``min_pages`` is the least number of pages a line must be on.
-    Pages without a site form one site.
+    A line counts once a page, and once for all near copies of a page. Lines without
+    a word never count. A site has at most (mean lines per page) / ``max_share`` such
+    lines, so its array is small. ``min_pages`` is the least number of pages a line
+    must be on. Pages without a site form one site.
     """
-    docs = docs.select(F.col(site).alias("site"), F.col(text).alias("text"),
-                       F.xxhash64(F.col(site), F.col(text)).alias("page"))
-    lines = StoredTable(docs.select("site", "page", F.explode(F.array_distinct(F.transform(
-        F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")), _digest))).alias("digest"))
-        .distinct(), "site-lines")
-    every = StoredTable(docs.select("site", "page").distinct(), "site-pages")
-    counts = lines.read().groupBy("site", "digest").agg(F.count("*").alias("on_pages")).where(F.col("on_pages") >= min_pages) \
-        .select(F.col("site").alias("of"), F.col("digest").alias("line"), "on_pages")
-    all_lines, counts = lines.read(), broadcast_checked(counts, BROADCAST_LINES)
-    shared = StoredTable(all_lines.join(counts, all_lines["site"].eqNullSafe(counts["of"]) & (
-        all_lines["digest"] == counts["line"])).select("site", "page", "digest", "on_pages"), "shared-lines")
-    pages = broadcast_checked(every.read().groupBy(F.col("site").alias("of")).agg(F.count("*").alias("pages")))
-    copies = StoredTable(_copy_groups(docs, shared.read(), pages), "page-copies")
-
-    later = copies.read()
-    linked = broadcast_checked(later, BROADCAST_ROWS)
-
-    def grouped(frame: DataFrame) -> DataFrame:
-        return frame.join(linked, "page", "left").withColumn("group", F.coalesce("copies", "page"))
-
-    different = grouped(every.read()).select(F.col("site").alias("of"), "group").distinct() \
-        .groupBy("of").agg(F.count("*").alias("pages"))
-    found = grouped(shared.read()).select("site", "digest", "group").distinct() \
-        .groupBy("site", "digest").agg(F.count("*").alias("on_pages")).where(F.col("on_pages") >= min_pages)
-    boilerplate = StoredTable(_by_site(
-        found.join(broadcast_checked(different), found["site"].eqNullSafe(different["of"]))
-        .where(F.col("on_pages") > max_share * F.col("pages"))), "boilerplate-lines")
-    for stored in (lines, every, shared, copies):
-        stored.drop()
+    with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    distinct = F.transform(F.array_distinct(with_words), lambda line: F.struct(
+        _digest(line).alias("digest"), F.length(line).alias("length")))
+    stored = StoredTable(docs.select(F.col(site).alias("site"), F.xxhash64(site, text).alias("page"),
+                                     F.explode_outer(distinct).alias("line"))
+                         .select("site", "page", "line.*").distinct(), "site-lines")
+    lines = stored.read()
+    pages = broadcast_checked(lines.select("site", "page").distinct().groupBy(F.col("site").alias("of"))
+                              .agg(F.count("*").alias("pages")))
+    counts = lines.where("digest is not null").groupBy("site", "digest").agg(F.count("*").alias("on_pages"))
+    frequent = StoredTable(counts.join(pages, counts["site"].eqNullSafe(pages["of"]))
+                           .where((F.col("on_pages") >= min_pages) & (F.col("on_pages") > max_share * F.col("pages")))
+                           .select("of", F.col("digest").alias("frequent"), "on_pages", "pages"), "frequent-lines")
+    few = broadcast_checked(frequent.read(), BROADCAST_LINES)
+    known = lines.join(few, lines["site"].eqNullSafe(few["of"]) & (lines["digest"] == few["frequent"]), "left")
+
+    counts_for_copies = F.coalesce(2 * F.col("on_pages") <= F.col("pages"), F.lit(True))
+    size = F.sum(F.when(counts_for_copies, F.col("length")))
+    copied = F.sum(F.when(counts_for_copies & F.col("frequent").isNotNull(), F.col("length")))
+    markers = known.groupBy(F.col("page").alias("marked")).agg(
+        (copied >= COPIED_SHARE * size).alias("copied"),
+        *[F.min_by("digest", F.when(counts_for_copies, _place(order))).alias(f"marker_{order}") for order in range(ORDERS)])
+    itself = F.col("page").cast("string").cast("binary")
+    different = [F.count_distinct(F.when(F.col("copied"), F.col(f"marker_{order}")).otherwise(itself))
+                 for order in range(ORDERS)]
+    found = known.where("frequent is not null").join(markers, F.col("page") == F.col("marked")) \
+        .groupBy("site", "digest", "pages").agg(F.least(*different).alias("on_pages")) \
+        .where((F.col("on_pages") >= min_pages) & (F.col("on_pages") > max_share * F.col("pages")))
+    boilerplate = StoredTable(found.groupBy("site").agg(F.collect_list("digest").alias("digests")), "boilerplate-lines")
+    stored.drop()
+    frequent.drop()
     return boilerplate.read()
 
 
