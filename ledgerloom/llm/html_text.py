@@ -6,11 +6,13 @@ split by a threshold, which groups neighbouring lines into content regions. The
 result is the element that holds those regions, less the parts that its markup
 names as something else (menus, notices, adverts, comments and the like), so
 that a short paragraph between long ones is not lost. Such a name does not count
-on an element around the article, as in ``<div class="has-sidebar">``.
+on an element around the article, as in ``<div class="has-sidebar">``, a form
+around the whole page or a menu that is never closed.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -31,8 +33,9 @@ BLOCKS = frozenset(
     " figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre search"
     " section summary table tbody td tfoot th thead tr ul".split())
 SKIPPED = frozenset(
-    "aside audio button canvas dialog footer form head iframe menu nav noscript object script search select"
-    " style svg template textarea title video".split())
+    "audio button canvas dialog iframe noscript object script select style svg template textarea title video".split())
+#: Elements that are parts other than the article, unless they turn out to hold it.
+PARTS = frozenset("aside footer form menu nav search".split())
 #: Elements that a new one of the same group closes.
 CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                   "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -45,71 +48,109 @@ OTHER_PARTS = frozenset(
     " navigation newsletter notice notification notifications pager pagination popup promo promotion"
     " recommendations recommended related replies reply respond search share sharing sidebar signup social"
     " sponsor sponsored subscribe subscription toolbar widget widgets".split())
-#: The same, but for the article's own heading if inside the article.
+#: The same, but for the article's own heading: inside the article, or named after it.
 PAGE_HEADS = frozenset("banner header masthead".split())
+ARTICLE_NAMES = frozenset("article entry post story".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-class _Lines(HTMLParser):
-    """Collects lines with their tags and open elements; what to leave out is decided at the end."""
+class _Page(HTMLParser):
+    """Collects elements and lines; what to leave out is decided at the end.
+
+    Elements are numbered in the order they open, so an element's number is higher than
+    those around it, and what is inside has the numbers up to its ``last``. For each element:
+    ``kind``, and the innermost block, part and article or main it is in or is itself.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]  # name, number, skipped, part
-        self.inside: list[int] = [0]
-        self.kinds = {0: ""}
-        #: Elements named as something else, and the one around each.
-        self.parts: dict[int, int] = {}
-        #: Open article and main elements with the part each is in; all of those that have text.
-        self.content: list[tuple[str, int]] = []
-        self.filled: set[tuple[str, int]] = set()
+        self.kind, self.parent, self.last = [""], [0], [0]
+        self.block, self.part, self.content = [0], [0], [0]
+        self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # name, number, skipped
         self.links = 0
-        self.numbers = 0
-        self.text: list[tuple[str, int, bool]] = []  # text, part, in a link
+        self.text: list[tuple[str, int, bool]] = []  # text, element, in a link
         self.tags = 0
-        self.raw: list[tuple[list[tuple[str, int, bool]], int, tuple[int, ...], bool]] = []
+        self.raw: list[tuple[list[tuple[str, int, bool]], int, int]] = []
 
     def end_line(self) -> None:
         if any(data.strip() for data, _, _ in self.text):
-            self.raw.append((self.text, self.tags, tuple(self.inside), bool(self.content)))
+            self.raw.append((self.text, self.tags, self.block[self.open[-1][1]]))
             self.tags = 0
         self.text = []
 
+    def finish(self) -> None:
+        self.close()
+        self._close(1)
+        self.end_line()
+        self.last[0] = len(self.kind) - 1
+
+    def around(self, number: int, inner: list[int]) -> int:
+        """What ``inner`` (block, part or content) has for the element around ``number``."""
+        return inner[self.parent[number]]
+
+    def summed(self, sizes: dict[int, int], inner: list[int]) -> dict[int, int]:
+        """Sizes with those of everything inside added."""
+        total = dict(sizes)
+        waiting = [-number for number in total if number]
+        heapq.heapify(waiting)
+        while waiting:
+            number = -heapq.heappop(waiting)
+            outer = self.around(number, inner)
+            if outer and outer not in total:
+                heapq.heappush(waiting, -outer)
+            total[outer] = total.get(outer, 0) + total[number]
+        return total
+
     def _kept_parts(self) -> set[int]:
-        """Parts that hold the article in spite of their name, and what is around them.
+        """Parts that hold the article in spite of what they are, and what is around them.
 
-        These are the parts around ``main``, else the outermost around an
-        ``article``; on pages without either, parts with most of the text.
+        These are the parts around ``main``, else the outermost around an ``article``; on
+        pages without either, parts with most of the text. A form with most of it is kept too.
         """
-        def around(part: int) -> list[int]:
-            found = [part]
-            while found[-1]:
-                found.append(self.parts[found[-1]])
-            return found
-
-        holders = [around(part) for kind, part in self.filled if kind == "main"]
-        if not holders and self.filled:
-            holders = [around(part) for _, part in self.filled]
-            holders = [one for one in holders if len(one) == min(map(len, holders))]
-        if holders:
-            return {0}.union(*holders)
-        sizes = dict.fromkeys([0, *self.parts], 0)
+        sizes: dict[int, int] = {0: 0}
+        filled: dict[int, int] = {}
         for pieces, *_ in self.raw:
-            for data, part, _ in pieces:
-                for number in around(part):
-                    sizes[number] += len(data.strip())
-        return {0, *(part for part, size in sizes.items() if 2 * size > sizes[0])}
-
-    def lines(self) -> list[tuple[str, int, int, tuple[int, ...], bool]]:
-        """Text, tags, link characters, elements around it, and whether one is an article or main."""
-        kept = self._kept_parts() if self.parts else {0}
+            for data, number, _ in pieces:
+                size = len(data.strip())
+                sizes[self.part[number]] = sizes.get(self.part[number], 0) + size
+                if size and self.content[number]:
+                    filled[self.content[number]] = 1
+        sizes = self.summed(sizes, self.part)
+        large = {part for part, size in sizes.items() if 2 * size > sizes[0]}
+        filled = [number for number in self.summed(filled, self.content) if number]
+        if not filled:
+            return {0} | large
+        kept = {0} | {part for part in large if self.kind[part] == "form"}
+        depth = {0: 0}
+        for part in sorted({*sizes, *(self.around(number, self.part) for number in filled)}):
+            chain = []
+            while part not in depth:
+                chain.append(part)
+                part = self.around(part, self.part)
+            for one in reversed(chain):
+                depth[one] = depth[part] + 1
+                part = one
+        holders = [self.around(number, self.part) for number in filled if self.kind[number] == "main"]
+        if not holders:
+            holders = [self.around(number, self.part) for number in filled]
+            least = min(depth[part] for part in holders)
+            holders = [part for part in holders if depth[part] == least]
+        for part in set(holders):
+            while part not in kept:
+                kept.add(part)
+                part = self.around(part, self.part)
+        return kept
+
+    def lines(self) -> list[tuple[str, int, int, int]]:
+        """Text, tags, link characters and block of each line."""
+        kept = self._kept_parts()
         found, before = [], 0
-        for pieces, tags, inside, in_content in self.raw:
+        for pieces, tags, block in self.raw:
             before += tags
-            text = " ".join("".join(data for data, part, _ in pieces if part in kept).split())
+            text = " ".join("".join(data for data, number, _ in pieces if self.part[number] in kept).split())
             if text:
-                linked = sum(len(data) for data, part, link in pieces if link and part in kept)
-                found.append((text, before, linked, inside, in_content))
+                linked = sum(len(data) for data, number, link in pieces if link and self.part[number] in kept)
+                found.append((text, before, linked, block))
                 before = 0
         return found
 
@@ -118,7 +159,7 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self.end_line()
         elif tag == "br":
-            self.text.append((" ", self.open[-1][3], False))
+            self.text.append((" ", self.open[-1][1], False))
         if tag in VOID:
             return
         if tag in CLOSED_BY_NEXT:
@@ -127,18 +168,16 @@ class _Lines(HTMLParser):
                 at -= 1
             if self.open[at][0] in CLOSED_BY_NEXT[tag]:
                 self._close(at)
-        _, _, skipped, part = self.open[-1]
+        _, parent, skipped = self.open[-1]
+        number = len(self.kind)
         skipped = skipped or tag in SKIPPED or self._hidden(tag, attrs)
-        self.numbers += 1
-        if not skipped and self._other(tag, attrs):
-            self.parts[self.numbers] = part
-            part = self.numbers
-        self.open.append((tag, self.numbers, skipped, part))
-        if tag in BLOCKS:
-            self.inside.append(self.numbers)
-            self.kinds[self.numbers] = tag
-        if tag in CONTENT:
-            self.content.append((tag, part))
+        self.kind.append(tag)
+        self.parent.append(parent)
+        self.last.append(number)
+        self.block.append(number if tag in BLOCKS else self.block[parent])
+        self.part.append(number if not skipped and self._other(tag, attrs) else self.part[parent])
+        self.content.append(number if tag in CONTENT else self.content[parent])
+        self.open.append((tag, number, skipped))
         self.links += tag == "a"
 
     def _hidden(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -146,14 +185,17 @@ class _Lines(HTMLParser):
             name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
 
     def _other(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        in_content = self.content[self.open[-1][1]] > 0
         if tag == "header":
-            return not self.content
+            return not in_content
+        if tag in PARTS:
+            return True
         if tag in CONTENT or tag in ("html", "body"):
             return False
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
                 words = {word.lower() for word in _NAME.findall(value)}
-                if words & OTHER_PARTS or words & PAGE_HEADS and not self.content:
+                if words & OTHER_PARTS or words & PAGE_HEADS and not in_content and not words & ARTICLE_NAMES:
                     return True
         return False
 
@@ -165,22 +207,18 @@ class _Lines(HTMLParser):
                 return
 
     def _close(self, at: int) -> None:
-        for tag, number, _, _ in reversed(self.open[at:]):
+        while len(self.open) > at:
+            tag, number, _ = self.open[-1]
             if tag in BLOCKS:
                 self.end_line()
-                if self.inside[-1] == number:
-                    self.inside.pop()
-            if tag in CONTENT:
-                self.content.pop()
+            self.last[number] = len(self.kind) - 1
             self.links -= tag == "a"
-        del self.open[at:]
+            self.open.pop()
 
     def handle_data(self, data: str) -> None:
-        _, _, skipped, part = self.open[-1]
+        _, number, skipped = self.open[-1]
         if not skipped:
-            self.text.append((data, part, self.links > 0))
-            if self.content and data.strip():
-                self.filled.update(self.content)
+            self.text.append((data, number, self.links > 0))
 
 
 def smoothed(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
@@ -196,31 +234,33 @@ def main_text(html: str | None) -> str:
     """The article of a page: blocks joined by an empty line, "" if there is none."""
     if not html:
         return ""
-    parser = _Lines()
-    parser.feed(html)
-    parser.close()
-    parser.end_line()
-    lines = parser.lines()
+    page = _Page()
+    page.feed(html)
+    page.finish()
+    lines = page.lines()
     if not lines:
         return ""
-    ratios = np.array([(len(text) - linked) / max(1, tags) for text, tags, linked, _, _ in lines])
-    ratios = smoothed(ratios)
+    ratios = smoothed(np.array([(len(text) - linked) / max(1, tags) for text, tags, linked, _ in lines]))
     chosen = ratios >= min(ratios.std(), ratios.max())
-    held: dict[int, int] = {}
-    around: dict[int, tuple[int, ...]] = {}
-    for (text, _, _, inside, _), is_content in zip(lines, chosen, strict=True):
+    own: dict[int, int] = {}
+    for (text, _, _, block), is_content in zip(lines, chosen, strict=True):
         if is_content:
-            for depth, number in enumerate(inside):
-                held[number] = held.get(number, 0) + len(text)
-                around[number] = inside[: depth + 1]
-    needed = held[0] * (HELD_SHARE if any(in_content for *_, in_content in lines) else 1)
-    # An element's number is higher than those of the elements around it.
-    holder = max(number for number, size in held.items()
-                 if size >= needed and parser.kinds[number] in HOLDERS)
-    holder = next((number for kind in ("article", "main") for number in reversed(around[holder])
-                   if parser.kinds[number] == kind), holder)
-    return "\n\n".join(text for text, _, linked, inside, in_content in lines
-                       if holder in inside and (in_content or 2 * linked <= len(text)))
+            own[block] = own.get(block, 0) + len(text)
+    held = page.summed({0: 0} | own, page.block)
+    needed = held[0] * (HELD_SHARE if any(page.content[block] for *_, block in lines) else 1)
+    holder = max(number for number, size in held.items() if size >= needed and page.kind[number] in HOLDERS)
+    marked = holder
+    found: dict[str, int] = {}
+    while marked := page.content[marked]:
+        found.setdefault(page.kind[marked], marked)
+        marked = page.parent[marked]
+    holder = found.get("article", found.get("main", holder))
+
+    inside = [line for line in lines if holder <= line[3] <= page.last[holder]]
+    # Outside an article, links that follow each other are a menu; a single one is part of the text.
+    links = [not page.content[block] and 2 * linked > len(text) for text, _, linked, block in inside]
+    alone = [not before and not after for before, after in zip([False, *links], [*links[1:], False], strict=False)]
+    return "\n\n".join(text for (text, *_), link, single in zip(inside, links, alone, strict=True) if not link or single)
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:

@@ -68,13 +68,15 @@ def _with_numbers(found: DataFrame, dictionary: list[str]) -> DataFrame:
 
 
 class SecretModel:
-    """A forest and the dictionary that its coverage feature uses."""
+    """A forest and the dictionary that its coverage feature uses. Without a forest nothing is a secret."""
 
-    def __init__(self, dictionary: list[str], forest: PipelineModel):
+    def __init__(self, dictionary: list[str], forest: PipelineModel | None):
         self.dictionary, self.forest = dictionary, forest
 
     def score(self, found: DataFrame) -> DataFrame:
         """Add ``probability`` of being a secret to candidates."""
+        if self.forest is None:
+            return found.withColumn("probability", F.lit(0.0))
         scored = self.forest.transform(_with_numbers(found, self.dictionary))
         return scored.select(*found.columns, vector_to_array("probability")[1].alias("probability"))
 
@@ -84,7 +86,8 @@ def train(labelled: DataFrame, max_rows: int = MAX_LABELLED, seed: int = 7) -> S
 
     At most ``max_rows`` findings are used, picked by hash. The dictionary is
     the commonest words of four letters or more in those texts. If a word has
-    several candidates, as ``NAME=key``, its label is that of the last.
+    several candidates, as ``NAME=key``, its label is that of the last. Without
+    labelled findings the model finds no secrets.
     """
     folder = work_folder(labelled.sparkSession, "labelled-findings")
     labelled.where("text is not null and is_secret is not null").select("text", "is_secret") \
@@ -98,7 +101,7 @@ def train(labelled: DataFrame, max_rows: int = MAX_LABELLED, seed: int = 7) -> S
         VectorAssembler(inputCols=[*NUMBERS, "near"], outputCol="features"),
         RandomForestClassifier(labelCol="label", numTrees=40, maxDepth=8, seed=seed)])
     found = candidates(rows, "is_secret").where("run = runs - 1").withColumn("label", F.col("is_secret").cast("double"))
-    return SecretModel(dictionary, forest.fit(_with_numbers(found, dictionary)))
+    return SecretModel(dictionary, None if found.isEmpty() else forest.fit(_with_numbers(found, dictionary)))
 
 
 def find_secrets(docs: DataFrame, model: SecretModel, key: str = "doc_id", min_probability: float = 0.5) -> DataFrame:

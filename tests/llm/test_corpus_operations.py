@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -226,6 +227,42 @@ def test_merging_sorted_runs():
     assert list(merged) == sorted(x for run in runs for x in run)
 
 
+TEXT = [f"Paragraph {i} has a good number of plain words in it, so it is text." for i in range(8)]
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><body>{}",  # the head is never closed
+    '<body><form action="/"><nav><a href="/">Home</a><a href="/x">Other</a></nav><div>{}</div></form>',
+    "<body><main><form>{}</form></main>",
+    '<body><nav><a href="/">Home</a><main>{}</main>',  # the menu is never closed
+    '<body><nav><ul><li><a href="/">Home</a><li><a href="/x">Other</a></ul><div>{}</div>'])
+def test_valid_pages_give_their_whole_article(page):
+    assert html_text.main_text(page.format("".join(f"<p>{text}" for text in TEXT))) == "\n\n".join(TEXT)
+
+
+def test_headings_and_linked_paragraphs_stay():
+    body = "".join(f"<p>{text}</p>" for text in TEXT)
+    found = html_text.main_text(
+        f'<div><div class="post-header"><h1>A title</h1></div>{body}<p><a href="/x">A linked line</a></p>{body}</div>')
+    assert found == "\n\n".join(["A title", *TEXT, "A linked line", *TEXT])
+
+
+@pytest.mark.parametrize("element", ["div", "article", "nav", 'div class="ad"'])
+def test_deep_pages_take_no_longer_than_flat_ones(element):
+    begin = time.process_time()
+    html_text.main_text(f"<{element}>a" * 8000)
+    assert time.process_time() - begin < 1
+
+
+def test_no_documents_have_no_secrets(spark):
+    labelled = spark.createDataFrame([], "text string, is_secret int")
+    model = secret_scan.train(labelled)
+    # A made-up credential.
+    docs = table(spark, ['token = "0123456789abcdef0123456789abcdef"', None])
+    assert secret_scan.find_secrets(docs, model).count() == 0
+    assert secret_scan.find_secrets(docs.limit(0), model).count() == 0
+
+
 def test_main_text_without_the_rest():
     page = """<html><head><title>T</title></head><body><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
       <div class="cookie-notice">We use cookies to make this page better for you and for us.</div>
