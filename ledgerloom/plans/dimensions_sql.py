@@ -24,3 +24,17 @@ SELECT tenant_name, source_system, id, name, email, country, amount, opened_on,
        lead(known_at) OVER account IS NULL AS is_current
 FROM opened WINDOW account AS (PARTITION BY tenant_name, source_system, id ORDER BY known_at)
 """
+
+# Account state after the last file that landed before April 2026.
+POINT_IN_TIME_SQL = f"""
+WITH {HASHED_RAW_ROWS_CTE},
+counted AS (
+  SELECT * FROM hashed WHERE id IS NOT NULL AND process_id <= (
+    SELECT max(process_id) FROM landed_files WHERE landed_at < '2026-04-01 00:00:00+00'::TIMESTAMPTZ)
+)
+SELECT tenant_name, id, name, email, country, amount, opened_on, status, source_system, diff_hash,
+       process_id AS loaded_by,
+       min(process_id) OVER (PARTITION BY tenant_name, id_hash, diff_hash) AS added_by
+FROM counted
+QUALIFY row_number() OVER (PARTITION BY tenant_name, id ORDER BY process_id DESC, line_no DESC) = 1
+"""

@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.json_text import allow_repeated_keys, parse_json_text
 from ledgerloom.operators.columns import with_columns_once
 from ledgerloom.session import work_folder
+from ledgerloom.sinks.stored import StoredTable
+from ledgerloom.sinks.tables import read_or_empty
 from ledgerloom.sources.landing import spread_for_cpu
 from ledgerloom.sources.tables import read_table
 
@@ -303,3 +305,40 @@ def run_generation(spark: SparkSession, folder: str, model_factory: Callable[[],
     write_reports(prompts, texts, finals, os.path.join(out_folder, "reports"))
     return parsed.select("prompt_id", "status", "text", "ok")
 
+
+def resume_generation(spark: SparkSession, prompts: DataFrame, examples: DataFrame, responses: DataFrame,
+                      model_factory: Callable[[], TextModel], folder: str, max_parallel: int | None = None) -> DataFrame:
+    """Finish a batch: send only prompts without usable output, then write every project's report.
+
+    New responses are stored below ``folder`` before anything uses them, and count as ``responses``
+    in the next run with that folder. A prompt with an ok response keeps the one with the highest
+    attempt. Each other prompt is sent once; a failing call gives a failed response. One row per prompt.
+    """
+    store = os.path.join(folder, "responses")
+    columns = ["response_id", "prompt_id", "attempt", "status", "body", "received_at"]
+    schema = responses.select(*columns).schema
+    known = responses.select(*columns).unionByName(read_or_empty(spark, store, schema)) \
+        .join(prompts.select("prompt_id"), "prompt_id", "left_semi")
+    parsed = StoredTable(parse_responses(known).drop("body"), "parsed-responses")
+    usable = final_responses(parsed.read().where("ok"))
+    texts = build_prompts(prompts, examples)
+    waiting = prompts.join(usable, "prompt_id", "left_anti")
+    attempts = parsed.read().groupBy("prompt_id").agg(F.max("attempt").alias("attempts"))
+    highest = responses.unionByName(read_or_empty(spark, store, schema), allowMissingColumns=True) \
+        .agg(F.coalesce(F.max("response_id"), F.lit(0))).first()[0]
+
+    answers = batch_generate(build_requests(waiting, texts), model_factory, max_parallel) \
+        .withColumns({"response_id": F.lit(highest + 1) + F.monotonically_increasing_id(),
+                      "received_at": F.current_timestamp()}) \
+        .join(attempts, "prompt_id", "left") \
+        .withColumn("attempt", (F.coalesce("attempts", F.lit(0)) + 1).cast("int"))
+    new = StoredTable(answers.select(*[F.col(field.name).cast(field.dataType) for field in schema]), "new-responses")
+    new.read().write.mode("append").parquet(store)
+
+    wanted = ["prompt_id", "attempt", "status", "text", "ok"]
+    done = StoredTable(usable.select(*wanted, F.lit(False).alias("resent")).unionByName(
+        parse_responses(new.read()).select(*wanted, F.lit(True).alias("resent"))), "batch-outputs")
+    parsed.drop()
+    new.drop()
+    write_reports(prompts, texts, done.read(), os.path.join(folder, "reports"))
+    return done.read().select("prompt_id", "resent", "attempt", "status", "text", "ok")

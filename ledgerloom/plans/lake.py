@@ -18,10 +18,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.functions import csv_fields as C
 from ledgerloom.session import work_folder
-from ledgerloom.sinks.tables import append_rows, replace_table
+from ledgerloom.sinks.stored import StoredTable
+from ledgerloom.sinks.tables import append_rows, read_or_empty, replace_table
+from ledgerloom.sinks.versions import VersionedTable
 from ledgerloom.sources.landing import BULK_CSV, landed_lines, parse_account_lines, scan_text_lines
 from ledgerloom.sources.tables import read_table
 
@@ -109,10 +112,38 @@ def summary_rows(landed_files: DataFrame, file_lines: DataFrame) -> DataFrame:
 
 
 def refresh_summary_table(landed_files: DataFrame, file_lines: DataFrame, path: str) -> DataFrame:
-    """Create the summary table if missing and replace all its rows."""
-    rows = summary_rows(landed_files, file_lines)
-    replace_table(rows, path)
-    return rows.sparkSession.read.parquet(path)
+    """Create the summary table if missing and replace all its rows; readers see the old or the new table, whole."""
+    table = VersionedTable(file_lines.sparkSession, path)
+    table.replace(summary_rows(landed_files, file_lines))
+    return table.read()
+
+
+def refresh_under_readers(spark: SparkSession, landed_files: DataFrame, file_lines: DataFrame, root: str) -> DataFrame:
+    """Recovery drill: refresh the summary table from every summary file while it is read.
+
+    Each refresh stops once when part of its rows are written and is then run again. The table
+    is read whole at the stop and after the end: ``process_id`` of the file, ``moment`` ('stopped'
+    or 'finished') and the row. Before the first file is loaded there is nothing to read.
+    """
+    summaries = landed_files.where(F.col("kind") == "summary_txt")
+    rows = StoredTable(parse_delimited(scan_text_lines(summaries, file_lines), keep=["file_id", "line_no"]), "summary-rows")
+    table, reads = VersionedTable(spark, os.path.join(root, "summary")), os.path.join(root, "reads")
+
+    def read(process_id: int, moment: str) -> None:
+        now = table.read()
+        if now is not None:
+            now.select(F.lit(process_id).cast("bigint").alias("process_id"), F.lit(moment).alias("moment"), *SUMMARY_FIELDS) \
+                .write.mode("append").parquet(reads)
+
+    for file in summaries.select("file_id", "process_id").orderBy("process_id").toLocalIterator():
+        new = rows.read().where(F.col("file_id") == file["file_id"])
+        table.write(new.where("line_no % 2 = 0").select(*SUMMARY_FIELDS))  # stops here, with half of the rows
+        read(file["process_id"], "stopped")
+        table.replace(new.select(*SUMMARY_FIELDS))
+        read(file["process_id"], "finished")
+    rows.drop()
+    return read_or_empty(spark, reads, StructType.fromDDL(
+        "process_id bigint, moment string, " + ", ".join(f"{name} string" for name in SUMMARY_FIELDS)))
 
 
 def duplicate_customers(summary: DataFrame) -> DataFrame:
@@ -233,3 +264,9 @@ def bulk_copy_csv_files(spark: SparkSession, path: str, table_path: str) -> Data
     finally:
         parsed.unpersist()
     return rejected
+
+
+def refresh_under_readers_query(spark: SparkSession, folder: str) -> DataFrame:
+    """What readers see while every summary file refreshes the table, with a stop in each refresh."""
+    return refresh_under_readers(spark, read_table(spark, folder, "landed_files"), read_table(spark, folder, "file_lines"),
+                                 work_folder(spark, "summary-refreshes"))

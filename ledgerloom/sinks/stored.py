@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.session import work_folder
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as it takes it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 class StoredTable:
     """A frame written once to shared storage, so that a lost executor costs no earlier work."""
 
@@ -21,5 +27,5 @@ class StoredTable:
 
     def drop(self) -> None:
         """Remove the folder this object made, once nothing reads it any more."""
-        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._folder)
-        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        files, place = file_system(self._spark, self._folder)
+        files.delete(place, True)
