@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.functions import csv_fields as C
 from ledgerloom.session import work_folder
 from ledgerloom.sinks.stored import StoredTable
-from ledgerloom.sinks.tables import append_rows, read_or_empty, replace_table
+from ledgerloom.sinks.tables import append_rows, read_or_empty
 from ledgerloom.sinks.versions import VersionedTable
 from ledgerloom.sources.landing import BULK_CSV, landed_lines, parse_account_lines, scan_text_lines
 from ledgerloom.sources.tables import read_table
@@ -154,37 +154,42 @@ def duplicate_customers(summary: DataFrame) -> DataFrame:
             .where(F.col("n_lines") >= 2))
 
 
-def bulk_outcomes(landed_files: DataFrame, file_lines: DataFrame) -> DataFrame:
-    """Per bulk file: loadable when every line has seven fields that parse;
-    the line count and the first bad line."""
-    files = landed_files.where(F.col("kind") == BULK_CSV).select("file_id")
+def _bulk_lines(landed_files: DataFrame, file_lines: DataFrame) -> DataFrame:
+    """Every line of every bulk file, parsed and marked as malformed or not."""
     lines = landed_lines(landed_files, file_lines, [BULK_CSV])
-    parsed = parse_account_lines(lines, header=False)
-    # parse_account_lines drops blank lines; a blank line has one field and is bad.
-    blank_bad = lines.where(C.is_blank(F.col("text"))).select(
-        "file_id", "line_no", F.lit(True).alias("malformed"))
-    checked = parsed.select("file_id", "line_no", "malformed").unionByName(blank_bad)
-    stats = checked.groupBy("file_id").agg(
+    # The parser drops blank lines; here a blank line has one field and is bad.
+    blank = lines.where(C.is_blank(F.col("text"))).select("file_id", "line_no", F.lit(True).alias("malformed"))
+    return parse_account_lines(lines, header=False).drop("bad_record").unionByName(blank, allowMissingColumns=True)
+
+
+def _outcomes(landed_files: DataFrame, parsed: DataFrame) -> DataFrame:
+    stats = parsed.groupBy("file_id").agg(
         F.count("*").alias("n_rows"),
         F.min(F.when(F.col("malformed"), F.col("line_no"))).alias("first_bad_line_no"))
-    return (files.join(stats, "file_id", "left")
+    return (landed_files.where(F.col("kind") == BULK_CSV).select("file_id").join(stats, "file_id", "left")
             .select("file_id", F.col("first_bad_line_no").isNull().alias("loaded"),
                     F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
                     F.col("first_bad_line_no").cast("int").alias("first_bad_line_no")))
 
 
+def bulk_outcomes(landed_files: DataFrame, file_lines: DataFrame) -> DataFrame:
+    """Per bulk file: loadable when every line has seven fields that parse;
+    the line count and the first bad line."""
+    return _outcomes(landed_files, _bulk_lines(landed_files, file_lines))
+
+
 def bulk_copy(landed_files: DataFrame, file_lines: DataFrame, table_path: str) -> DataFrame:
     """Append every line of each loadable bulk file to the accounts table.
 
-    All files are checked first; rows of files with a bad line are never
-    written, so a rejected file leaves the table unchanged. Returns the
-    per-file outcomes (rejected files carry their first bad line).
+    The lines are parsed once. All files are checked before rows are written, and
+    files with a bad line are left out, so a rejected file leaves the table unchanged.
+    Returns the per-file outcomes (rejected files carry their first bad line).
     """
-    outcomes = bulk_outcomes(landed_files, file_lines)
-    good = outcomes.where("loaded").select("file_id")
-    lines = landed_lines(landed_files, file_lines, [BULK_CSV]).join(good, "file_id", "left_semi")
-    rows = parse_account_lines(lines, header=False).select(*C.ACCOUNT_COLUMNS)
-    append_rows(rows, table_path)
+    parsed = StoredTable(_bulk_lines(landed_files, file_lines), "bulk-lines")
+    outcomes = StoredTable(_outcomes(landed_files, parsed.read()), "bulk-outcomes").read()
+    good = parsed.read().join(outcomes.where("loaded"), "file_id", "left_semi")
+    append_rows(good.select(*C.ACCOUNT_COLUMNS), table_path)
+    parsed.drop()
     return outcomes
 
 

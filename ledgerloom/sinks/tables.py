@@ -78,11 +78,6 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Create the table if missing and replace all its rows."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path`` read with a known schema; empty when absent."""
     try:

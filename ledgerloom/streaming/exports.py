@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.plans.lake import TRAINING_MAPPING, apply_mapping
 from ledgerloom.session import work_folder
+from ledgerloom.sinks.tables import read_or_empty
 from ledgerloom.streaming.jobs import table_export
 
 SPLITS = ["train", "validation"]
@@ -35,16 +37,11 @@ def export_training_rows(spark: SparkSession, folder: str, lake: str, checkpoint
 
 
 def read_lake_splits(spark: SparkSession, lake: str) -> DataFrame:
-    """Both split folders with the split added back as a column."""
-    out = None
-    for split in SPLITS:
-        try:
-            part = spark.read.parquet(os.path.join(lake, split)).drop("batch")
-        except AnalysisException:
-            continue
-        part = part.select(F.lit(split).alias("split"), *[m.target for m in TRAINING_MAPPING])
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Both split folders with the split added back as a column; a split without rows has no folder."""
+    schema = StructType.fromDDL(", ".join(f"{m.target} {m.target_type}" for m in TRAINING_MAPPING))
+    parts = [read_or_empty(spark, os.path.join(lake, split), schema).select(F.lit(split).alias("split"), *schema.names)
+             for split in SPLITS]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def table_to_lake_query(spark: SparkSession, folder: str) -> DataFrame:
