@@ -126,42 +126,10 @@ def _count_step(shard: DataFrame, reached, step: int, shards: int, longest: int)
     return shard.mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-class _Tally:
-    """Counts of phrases by key over all slices of a task, each with its language, length and text."""
-
-    def __init__(self):
-        self.keys, self.n, self.row = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.named: list[pa.RecordBatch] = []
-
-    def add(self, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """Add counts of sorted keys; returns the places of those that are new and must be named."""
-        place = np.searchsorted(self.keys, keys)
-        known = np.zeros(len(keys), bool)
-        inside = place < len(self.keys)
-        known[inside] = self.keys[place[inside]] == keys[inside]
-        self.n[place[known]] += n[known]
-        new = np.flatnonzero(~known)
-        rows = np.arange(len(self.keys), len(self.keys) + len(new))
-        self.keys = np.insert(self.keys, place[new], keys[new])
-        self.n = np.insert(self.n, place[new], n[new])
-        self.row = np.insert(self.row, place[new], rows)
-        return new
-
-    def batches(self) -> Iterator[pa.RecordBatch]:
-        n = np.empty_like(self.n)
-        n[self.row] = self.n
-        at = 0
-        for names in self.named:
-            yield pa.RecordBatch.from_arrays([*names.columns, pa.array(n[at : at + len(names)])],
-                                             names=["lang", "words", "phrase", "n"])
-            at += len(names)
-
-
 def _exact_counts(docs: DataFrame, reached, longest: int) -> DataFrame:
     """``lang``, ``words``, ``phrase``, ``n`` of all phrases that may have reached the threshold; words in all as length 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = _Tally()
         for whole in batches:
             for batch in slices(whole, "text", SLICE_BYTES):
                 phrases = _Phrases(batch, reached.value)
@@ -174,16 +142,12 @@ def _exact_counts(docs: DataFrame, reached, longest: int) -> DataFrame:
                     if length < longest:
                         alive = np.flatnonzero(phrases.slot(keys))
                         keys, at = keys[alive], at[alive]
-                    found, first, n = np.unique(keys, return_index=True, return_counts=True)
-                    at = at[first[tally.add(found, n)]]
-                    if len(at):
-                        tally.named.append(pa.RecordBatch.from_arrays(
-                            [languages.take(pa.array(text[at])), pa.array(np.full(len(at), length, np.int32)),
-                             phrases.texts(length, at)], names=["lang", "words", "phrase"]))
-                if len(tally.keys) >= KEYS_AT_ONCE:
-                    yield from tally.batches()
-                    tally = _Tally()
-        yield from tally.batches()
+                    _, first, n = np.unique(keys, return_index=True, return_counts=True)
+                    if len(first):
+                        yield pa.RecordBatch.from_arrays(
+                            [languages.take(pa.array(text[at[first]])), pa.array(np.full(len(first), length, np.int32)),
+                             phrases.texts(length, at[first]), pa.array(n.astype(np.int64))],
+                            names=["lang", "words", "phrase", "n"])
 
     return docs.select("lang", "lang_key", "text").mapInArrow(run, "lang string, words int, phrase string, n bigint") \
         .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
