@@ -25,11 +25,15 @@ def stored_day(df: DataFrame, column: str) -> Column:
     return F.to_date(column)
 
 
+def counted_orders(orders: DataFrame) -> DataFrame:
+    """The orders that are part of a purchase."""
+    return orders.where(
+        "o_custkey is not null and o_orderdate is not null and o_totalprice is not null and not isnan(o_totalprice)")
+
+
 def purchases(orders: DataFrame) -> DataFrame:
     """``customer_id``, ``day`` and ``worth`` of every purchase."""
-    counted = orders.where(
-        "o_custkey is not null and o_orderdate is not null and o_totalprice is not null and not isnan(o_totalprice)")
-    return counted.groupBy(F.col("o_custkey").alias("customer_id"), stored_day(orders, "o_orderdate").alias("day")) \
+    return counted_orders(orders).groupBy(F.col("o_custkey").alias("customer_id"), stored_day(orders, "o_orderdate").alias("day")) \
         .agg(F.sum("o_totalprice").alias("worth"))
 
 
