@@ -226,12 +226,18 @@ def core_versions(spark: SparkSession, specs: DataFrame, prefix: str = "") -> Da
     return reduce(DataFrame.unionByName, parts)
 
 
-def create_listed_tables(spark: SparkSession, columns: DataFrame, specs: DataFrame, root: str, prefix: str = "") -> None:
-    """Databases below ``root`` and the raw tables of all targets, from a list of their columns by position."""
+def listed_types(columns: DataFrame) -> dict[str, dict[str, str]]:
+    """Column types by table, from a list of the tables' columns by position."""
     listed: dict[str, dict[str, str]] = {}
     for row in columns.select("table_name", "position", "column_name", "data_type").distinct() \
             .orderBy("table_name", "position").collect():
         listed.setdefault(row["table_name"].lower(), {})[row["column_name"].lower()] = row["data_type"].lower()
+    return listed
+
+
+def create_listed_tables(spark: SparkSession, columns: DataFrame, specs: DataFrame, root: str, prefix: str = "") -> None:
+    """Databases below ``root`` and the raw tables of all targets, from a list of their columns by position."""
+    listed = listed_types(columns)
     for target in targets(specs):
         for database in (target.source_database, target.target_database):
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}{database}` LOCATION '{os.path.join(root, database)}'")
