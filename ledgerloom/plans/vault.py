@@ -41,7 +41,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType, DecimalType, LongType, StringType, StructField, StructType,
@@ -59,7 +59,7 @@ from ledgerloom.operators.change_detection import (
 from ledgerloom.operators.running import running_totals
 from ledgerloom.session import work_folder
 from ledgerloom.sinks.stored import StoredTable
-from ledgerloom.sinks.tables import is_missing, read_or_empty, write_csv_folders, write_partitions
+from ledgerloom.sinks.tables import is_missing, read_or_empty, table_schema, write_csv_folders, write_partitions
 from ledgerloom.sources.files import landed_csv_lines
 from ledgerloom.sources.landing import ACCOUNT_CSV, BULK_CSV, parse_account_lines, spread_for_cpu
 from ledgerloom.sources.tables import read_table
@@ -100,16 +100,24 @@ LOAD_COLUMNS = ["file_id", "path", "base_name", "process_id", "spec_id", "tenant
 
 @dataclass(frozen=True)
 class VaultTables:
-    """Where one vault keeps its tables (all Parquet, except the CSV quarantine)."""
+    """Where one vault keeps its tables (all Parquet, except the CSV quarantine).
+
+    ``version`` names the folders of raw and core, which an erasure writes anew.
+    """
     root: str
+    version: str = "accounts"
 
     @property
     def raw(self) -> str:
-        return os.path.join(self.root, "raw", "accounts")
+        return os.path.join(self.root, "raw", self.version)
 
     @property
     def core(self) -> str:
-        return os.path.join(self.root, "core", "accounts")
+        return os.path.join(self.root, "core", self.version)
+
+    @property
+    def erased(self) -> str:
+        return os.path.join(self.root, "_erased", "accounts")
 
     @property
     def quarantine(self) -> str:
@@ -238,6 +246,20 @@ def with_hashes(rows: DataFrame, specs: DataFrame) -> DataFrame:
     ).drop("id_fields", "sid_fields")
 
 
+def account_key() -> Column:
+    """A digest that tells an account (tenant and id) without naming it; NULL without an id."""
+    return F.sha2(F.concat("tenant_name", F.lit("\x1f"), F.col("id").cast("string")), 256)
+
+
+def without_erased(rows: DataFrame, tables: VaultTables) -> DataFrame:
+    """The rows but for those of erased accounts (see ``plans.erasure``)."""
+    spark = rows.sparkSession
+    if table_schema(spark, tables.erased) is None:
+        return rows
+    erased = spark.read.parquet(tables.erased)
+    return rows.withColumn("account_key", account_key()).join(erased, "account_key", "left_anti").drop("account_key")
+
+
 def quarantine_rows(parsed: DataFrame) -> DataFrame:
     """Rows without an id, with the original text of malformed lines."""
     return filter_null_key(parsed, "id")
@@ -320,7 +342,7 @@ def _load_pending(spark: SparkSession, zone: LandingZone, tables: VaultTables,
     stored = StoredTable(parsed_load_lines(zone, pending), "parsed-lines")
     parsed = stored.read()
     try:
-        raw_batch = stamp(batch_rows(parsed), load_time)
+        raw_batch = without_erased(stamp(batch_rows(parsed), load_time), tables)
         raw_rows = partition_columns_last(raw_batch.select(*RAW_COLUMNS), PARTITIONS)
         write_partitions(raw_rows, tables.raw, PARTITIONS, RAW_SCHEMA)
         step("raw")
