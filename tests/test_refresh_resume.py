@@ -78,3 +78,21 @@ def test_only_prompts_without_output_are_sent(spark, sf0001, tmp_path):
     reports = spark.read.text(str(tmp_path / "reports"))
     assert {str(r.project_id) for r in reports.select("project_id").distinct().collect()} == {
         r.project_id for r in prompts.select("project_id").distinct().collect()}
+
+
+def test_a_refresh_reads_its_own_file_alone(spark, tmp_path, monkeypatch):
+    files = spark.createDataFrame([(i, "summary_txt", 10 + i) for i in range(3)], "file_id bigint, kind string, process_id bigint")
+    # Made-up summary lines; the first line of a file is its header.
+    lines = spark.createDataFrame([(i, n, f"c{i}-{n},1,2,3,4.5") for i in range(3) for n in range(5)],
+                                  "file_id bigint, line_no int, line string")
+    read, write = [], VersionedTable.write
+
+    def noted(table, rows):
+        read.append({row[0] for row in rows.select(F.input_file_name()).collect()})
+        return write(table, rows)
+
+    monkeypatch.setattr(VersionedTable, "write", noted)
+    seen = lake.refresh_under_readers(spark, files, lines, str(tmp_path))
+    assert seen.count() == 3 * 4 + 2 * 4
+    assert len(read) == 6 and all(read)
+    assert not read[0] & read[2] and not read[2] & read[4]
