@@ -60,19 +60,20 @@ class _Phrases:
         self.joined[1:] = breaks[1:] == breaks[:-1]
 
     def slot(self, keys: np.ndarray) -> np.ndarray:
-        return self.reached[(keys % np.uint64(len(self.reached))).astype(np.int64)]
+        return self.reached[keys.view(np.int64) % len(self.reached)]
 
     def by_length(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Length, keys, first words, and the step from which each phrase is counted.
 
-        Only phrases whose shorter phrases have all reached the threshold appear.
+        Only phrases whose shorter phrases have all reached the threshold appear. They are counted from the step
+        in which the last of those did: a slot may be reached early, by another phrase that shares it.
         """
-        at, keys = np.arange(len(self.keys)), self.keys
-        yield 1, keys, at, np.zeros(len(at), np.uint8)
+        at, keys, since = np.arange(len(self.keys)), self.keys, np.zeros(len(self.keys), np.uint8)
+        yield 1, keys, at, since
         for length in range(2, longest + 1):
-            since = self.slot(keys)
-            alive = np.flatnonzero(since)
-            at, keys, since = at[alive], keys[alive], since[alive]
+            reached = self.slot(keys)
+            alive = np.flatnonzero(reached)
+            at, keys, since = at[alive], keys[alive], np.maximum(since, reached)[alive]
             if len(at) < 2:
                 return
             last = np.minimum(at[:-1] + length - 1, len(self.joined) - 1)

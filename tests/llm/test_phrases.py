@@ -59,6 +59,19 @@ def test_collocations_equal_a_plain_count(spark, rows, shards, slots):
     assert set(got) == plain(rows, 6, 50)
 
 
+@pytest.mark.parametrize("seed, shards, slots", [(49, 2, 64), (57, 3, 256), (49, 2, 100)])
+def test_phrases_that_share_a_slot_are_all_found(spark, seed, shards, slots):
+    pick = random.Random(seed)
+    words = [f"w{i}" for i in range(30)]
+    sayings = [" ".join(pick.choices(words, k=pick.randint(1, 7))) for _ in range(24)]
+    texts = [" ".join(pick.choices(sayings, k=3)) for _ in range(300)]
+    count = Counter(" ".join(text.split()[at : at + size]) for text in texts for size in range(1, 6)
+                    for at in range(len(text.split()) - size + 1))
+    found = frequent_phrases(spark, table(spark, [("en", text) for text in texts]), min_count=8, shards=shards, slots=slots)
+    got = {row["phrase"]: row["n"] for row in found.where("words > 0").collect()}
+    assert got == {phrase: n for phrase, n in count.items() if n >= 8}
+
+
 def test_no_texts_and_a_very_long_one(spark):
     assert collocations(frequent_phrases(spark, table(spark, []))).count() == 0
     assert collocations(frequent_phrases(spark, table(spark, [("en", None), (None, "")]))).count() == 0
