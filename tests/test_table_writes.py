@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from ledgerloom.sinks import tables
 from ledgerloom.sinks.tables import write_csv_folders, write_partitions
 
 
@@ -33,3 +34,27 @@ def test_a_first_write_that_stopped_halfway_is_replaced(spark, tmp_path):
     assert sorted(r["id"] for r in spark.read.parquet(table).collect()) == list(range(12))
     found = spark.read.schema("id bigint, load int").option("header", True).csv(folders)
     assert sorted(r["id"] for r in found.collect()) == [i for i in range(12) if i % 4 != 1]
+
+
+def test_only_loads_that_are_stored_already_are_replaced(spark, tmp_path, monkeypatch):
+    rows = spark.range(40).select("id", (F.col("id") % 3).cast("string").alias("tenant_name"), F.expr(
+        "if(id % 8 = 7, null, id % 8)").alias("process_id"))
+    table, folders, parts = str(tmp_path / "table"), str(tmp_path / "csv"), ["tenant_name", "process_id"]
+    modes, adding = [], tables._adding
+    monkeypatch.setattr(tables, "_adding", lambda *given: modes.append(given[3]) or adding(*given))
+
+    def load(batch):
+        modes.clear()
+        loads = batch.select(*parts).distinct()
+        write_partitions(batch, table, parts, rows.schema, loads)
+        write_csv_folders(batch, folders, parts, loads)
+        return set(modes)
+
+    assert load(rows.where("process_id < 2")) == {False}
+    assert load(rows.where("process_id in (2, 3)")) == {False}
+    # Load 3 comes again, along with new ones; then all of them do.
+    assert load(rows.where("process_id >= 3 or process_id is null")) == {False, True}
+    assert load(rows.where("process_id >= 3 or process_id is null")) == {True}
+    assert sorted(r["id"] for r in spark.read.parquet(table).collect()) == list(range(40))
+    found = spark.read.schema("id bigint, tenant_name string, process_id bigint").option("header", True).csv(folders)
+    assert sorted(r["id"] for r in found.collect()) == list(range(40))
