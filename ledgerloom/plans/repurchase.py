@@ -43,8 +43,10 @@ def known_items(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
 def repurchase_rows(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     """One row per cutoff and customer with a purchase before it.
 
-    Orders and items are added up by customer and quarter first, so a customer with a large share
-    of all orders leaves one row a quarter, and the running sums along the quarters stay short.
+    Purchases and items are added up by customer and quarter first, so a customer with a large share
+    of all orders leaves one row a quarter, and the running sums along the quarters stay short. What is
+    known after a quarter holds at each cutoff up to the customer's next one. Only these last rows are
+    multiplied by cutoffs, so no shuffle, sort or sum has to hold a row per customer and cutoff.
     """
     bought = purchases(orders)
     # One row per calendar quarter.
@@ -52,27 +54,28 @@ def repurchase_rows(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     cutoffs = quarters[:-1]
     known = F.array(*map(F.lit, cutoffs)).cast("array<date>")
 
-    per_quarter = bought.groupBy("customer_id", _quarter(F.col("day")).alias("cutoff")).agg(
-        F.count("*").alias("n"), F.sum("worth").alias("worth"), F.min("day").alias("first"), F.max("day").alias("last"))
-    items = known_items(orders, lineitem).groupBy("customer_id", _quarter(F.col("day")).alias("cutoff")).agg(
-        F.count("*").alias("items"), F.sum("returned").alias("returned"))
-    asked = bought.groupBy("customer_id").agg(F.min("day").alias("since")).select(
-        "customer_id", F.explode(F.filter(known, lambda cutoff: cutoff > F.col("since"))).alias("cutoff"),
-        F.lit(True).alias("asked"))
-    merged = per_quarter.unionByName(items, allowMissingColumns=True).unionByName(asked, allowMissingColumns=True) \
-        .groupBy("customer_id", "cutoff").agg(
-            F.max("asked").alias("asked"), F.min("first").alias("first"), F.max("last").alias("last"),
-            *[F.sum(name).alias(name) for name in ("n", "worth", "items", "returned")])
-
-    earlier = Window.partitionBy("customer_id").orderBy("cutoff").rowsBetween(Window.unboundedPreceding, -1)
-    before = merged.select(
-        "customer_id", "cutoff", "asked", F.col("n").isNotNull().cast("double").alias("label"),
-        F.min("first").over(earlier).alias("first"), F.max("last").over(earlier).alias("last"),
-        *[F.sum(name).over(earlier).alias(name) for name in ("n", "worth", "items", "returned")]).where("asked")
+    one = F.lit(1).cast("long")
+    quarter = _quarter(F.col("day")).alias("quarter")
+    sums = ("n", "worth", "items", "returned")
+    per_quarter = bought.select("customer_id", quarter, "day", "worth", one.alias("n")).unionByName(
+        known_items(orders, lineitem).select("customer_id", quarter, "returned", one.alias("items")),
+        allowMissingColumns=True).groupBy("customer_id", "quarter").agg(
+            F.min("day").alias("first"), F.max("day").alias("last"), *[F.sum(name).alias(name) for name in sums])
+
+    along = Window.partitionBy("customer_id").orderBy("quarter")
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    history = per_quarter.select(
+        "customer_id", "quarter", F.lead("quarter").over(along).alias("next"),
+        F.lead("n").over(along).isNotNull().alias("buys_next"),
+        F.min("first").over(so_far).alias("first"), F.max("last").over(so_far).alias("last"),
+        *[F.sum(name).over(so_far).alias(name) for name in sums]).where("n is not null")
+    before = history.withColumn("cutoff", F.explode(F.filter(known, lambda cutoff: (cutoff > F.col("quarter")) & (
+        F.col("next").isNull() | (cutoff <= F.col("next"))))))
+    label = F.col("buys_next") & F.col("cutoff").eqNullSafe(F.col("next"))
     validation = F.col("cutoff").isin(cutoffs[-VALIDATION_CUTOFFS:])
     return before.select(
-        "cutoff", "customer_id", F.when(validation, "validation").otherwise("train").alias("split"), "label",
-        (F.col("n") - 1).cast("double").alias("frequency"),
+        "cutoff", "customer_id", F.when(validation, "validation").otherwise("train").alias("split"),
+        label.cast("double").alias("label"), (F.col("n") - 1).cast("double").alias("frequency"),
         F.datediff("cutoff", "last").cast("double").alias("recency_days"),
         F.datediff("cutoff", "first").cast("double").alias("tenure_days"),
         F.col("worth").alias("monetary_value"), (F.col("worth") / F.col("n")).alias("avg_basket"),
@@ -82,7 +85,8 @@ def repurchase_rows(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
 def write_splits(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``<folder>/train`` and ``<folder>/validation``; returns both as read back."""
     spark = rows.sparkSession
-    stored = StoredTable(rows, "repurchase-rows", "split")
+    # Not partitioned by split: that would sort each task's rows.
+    stored = StoredTable(rows, "repurchase-rows")
     paths = [os.path.join(folder, split) for split in ("train", "validation")]
     for path in paths:
         stored.read().where(F.col("split") == os.path.basename(path)).write.parquet(path)

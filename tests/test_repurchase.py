@@ -36,3 +36,12 @@ def test_splits_are_written_even_if_empty(spark, sf0001, tmp_path):
         validation = spark.read.parquet(str(tmp_path / name / "validation"))
         assert validation.count() == found.where("split = 'validation'").count()
         assert validation.select("cutoff").distinct().count() == (4 if name == "all" else 0)
+
+
+def test_rows_of_every_cutoff_are_never_shuffled_sorted_or_added_up(spark, sf0001):
+    """A customer's row is multiplied by the cutoffs in the last step, which holds no rows in memory."""
+    rows = R.repurchase_rows(read_table(spark, sf0001, "orders"), read_table(spark, sf0001, "lineitem"))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" in plan
+    after = plan[:plan.index("Generate explode")]
+    assert not any(step in after for step in ("Aggregate", "Window", "Sort", "Join", "Union"))
