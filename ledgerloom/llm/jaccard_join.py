@@ -43,8 +43,9 @@ LEVEL_GROWTH = 1.5
 LEVEL_BITS = 6
 #: Every pass removes rows that share too little with the rows the pass before left.
 PASSES = 3
-#: Tables of ids up to this many rows (some 50 MB) are broadcast, larger ones shuffled.
-BROADCAST_ROWS = 1_000_000
+#: Tables of ids up to this many rows (some 5 MB) are broadcast, larger ones shuffled. They grow with the
+#: documents, and Spark's driver holds a broadcast table several times over while it builds it.
+BROADCAST_ROWS = 100_000
 #: Sets cut into few groups are cut twice, in case the group they agree on is empty.
 FEW_GROUPS = 8
 #: Levels that end by this size have so few groups that their sets are cut four times.

@@ -18,6 +18,7 @@ from ledgerloom.llm import (
     bpe, decontamination, html_text, jaccard_join, license_scan, line_dedup, quality_rules, secret_scan,
     substring_dedup, warc)
 from ledgerloom.llm.components import connected
+from ledgerloom.operators.broadcast import broadcast_checked
 
 random.seed(5)
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re", "so", "ti") for b in ("ba", "do", "fe", "gu", "hy", "ji")]
@@ -102,6 +103,20 @@ def test_a_cluster_larger_than_a_block_is_multiplied_in_full(spark, monkeypatch)
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_only_small_tables_of_ids_are_broadcast(spark, monkeypatch):
+    limits = []
+
+    def shuffled(rows, most):
+        limits.append(most)
+        return broadcast_checked(rows, 0)
+
+    monkeypatch.setattr(jaccard_join, "broadcast_checked", shuffled)
+    near = [prose(60, seed) + end for seed in (7, 8) for end in (" one", " two", " two")]
+    found = jaccard_join.jaccard_components(spark, table(spark, near), 3, 90).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(i, i // 3 * 3) for i in range(6)}
+    assert len(limits) == 2 and max(limits) <= 100_000
+
+
 @pytest.mark.parametrize("dense_pairs", [0, 3, 10_000])
 def test_overlap_counts_by_pairs_and_by_matrices(monkeypatch, dense_pairs):
     monkeypatch.setattr(jaccard_join, "DENSE_PAIRS", dense_pairs)
