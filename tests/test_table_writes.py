@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from ledgerloom.sinks import tables
-from ledgerloom.sinks.tables import write_csv_folders, write_partitions
+from ledgerloom.sinks.tables import read_or_empty, write_csv_folders, write_partitions
 
 
 def writers(folder, suffix):
@@ -23,6 +23,25 @@ def test_many_small_loads_are_written_by_several_tasks(spark, tmp_path):
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == merging
 
 
+def test_small_loads_have_no_checksum_files_and_are_listed_by_few_tasks(spark, tmp_path):
+    rows = spark.range(80).select("id", (F.col("id") % 40).alias("load"))
+    table = str(tmp_path / "table")
+    write_partitions(rows, table, ["load"], rows.schema)
+    write_csv_folders(rows, str(tmp_path / "csv"), ["load"], rows.select("load"))
+    assert not list(tmp_path.rglob(".*.crc"))
+    group = f"listing {tmp_path}"
+    spark.sparkContext.setJobGroup(group, "list the table's folders")
+    try:
+        found = read_or_empty(spark, table, rows.schema)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    tasks = [status.getStageInfo(stage).numTasks for job in status.getJobIdsForGroup(group)
+             for stage in status.getJobInfo(job).stageIds]
+    assert tasks and max(tasks) <= 4 * spark.sparkContext.defaultParallelism < 40
+    assert found.count() == 80
+
+
 def test_a_first_write_that_stopped_halfway_is_replaced(spark, tmp_path):
     rows = spark.range(12).select("id", (F.col("id") % 4).alias("load"))
     table, folders = str(tmp_path / "table"), str(tmp_path / "csv")
