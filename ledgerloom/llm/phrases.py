@@ -34,6 +34,8 @@ SLOTS = 1 << 23
 SLICE_BYTES = 4 << 20
 #: A task merges its counts whenever it holds so many.
 KEYS_AT_ONCE = 4_000_000
+#: Tasks of the last scan for each core. Every task reports each frequent phrase it reads, so their number is bounded.
+SCAN_TASKS = 2
 #: Groups that a language's phrases are ranked in before the final ranking.
 RANK_GROUPS = 64
 
@@ -227,7 +229,8 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, min_count: int = MIN_
     for stored in steps:
         stored.drop()
     reached = spark.sparkContext.broadcast(table)
-    exact = StoredTable(_exact_counts(texts, reached, longest).where((F.col("n") >= min_count) | (F.col("words") == 0)),
+    scanned = texts.coalesce(SCAN_TASKS * spark.sparkContext.defaultParallelism)
+    exact = StoredTable(_exact_counts(scanned, reached, longest).where((F.col("n") >= min_count) | (F.col("words") == 0)),
                         "frequent-phrases")
     reached.destroy()
     sharded.drop()
